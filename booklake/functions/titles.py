@@ -63,7 +63,7 @@ def strip_parquet(name: Column) -> Column:
 def iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text as a date; another form or an impossible date gives NULL."""
     strict = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(strict, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(strict, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_title(name: Column) -> Column:

@@ -101,24 +101,24 @@ def snapshot_images(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows grouped into one image per (symbol, ts, book_side).
 
     An image is a resting-order list, so its size is bounded by book depth
-    and not by the data volume. ``has_snapshot`` marks every (symbol, ts)
-    with any snapshot row, so a STARTED event with a one-sided snapshot still
-    clears the other side.
+    and not by the data volume. Rows are sorted by position, then message.
     """
+    row = F.struct(
+        F.col("position").cast("int").alias("position"),
+        F.col("price").cast("double").alias("price"),
+        F.col("quantity").cast("long").alias("quantity"),
+        F.col("broker").cast("int").alias("broker"),
+        F.col("order_id").cast("long").alias("order_id"),
+        F.col("msg_seq_num").cast("long").alias("msg_seq_num"),
+    )
     snap = snapshots.select(
         "symbol",
         "ts",
         F.when(F.col("side") == "B", F.lit("bid")).when(F.col("side") == "A", F.lit("ask")).alias("book_side"),
-        F.struct(
-            F.col("position").cast("int").alias("position"),
-            nan_to_null("price"),
-            F.col("quantity").cast("long").alias("quantity"),
-            F.col("broker").cast("int").alias("broker"),
-            F.col("order_id").cast("long").alias("order_id"),
-            F.col("msg_seq_num").cast("long").alias("msg_seq_num"),
-        ).alias("row"),
+        F.struct(F.col("position"), F.col("msg_seq_num"), row.alias("row")).alias("key"),
     )
-    return snap.groupBy("symbol", "ts", "book_side").agg(F.sort_array(F.collect_list("row")).alias("orders"))
+    grouped = snap.groupBy("symbol", "ts", "book_side").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    return grouped.select("symbol", "ts", "book_side", F.transform("keys", lambda k: k["row"]).alias("orders"))
 
 
 def attach_snapshots(events: DataFrame, snapshots: DataFrame) -> DataFrame:

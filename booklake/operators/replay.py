@@ -151,3 +151,34 @@ def build_order_book(incrementals: DataFrame, snapshots: DataFrame) -> DataFrame
     """
     events = keep_open_sessions(normalize_events(incrementals))
     return replay(events, snapshots)
+
+
+def skipped_events(events: DataFrame, order_book: DataFrame) -> DataFrame:
+    """Sequenced events of replayed sessions that produced no book row on either side.
+
+    ``events`` carry the ordinal ``i`` (``prepared_events``) and are limited
+    to the sessions that were replayed; an anti join on (session, i) finds
+    the events the replay skipped because they share a snapshot's message.
+    """
+    emitted = order_book.select(*K, F.col("inc_code").alias("i"))
+    return events.join(emitted, [*K, "i"], "left_anti").select(*K, "i", "id", "msg_seq_num", "event_type")
+
+
+def attach_events(order_book: DataFrame, events: DataFrame) -> DataFrame:
+    """Every book row with the columns of the event that produced it (same session, i = inc_code)."""
+    ev = events.select(
+        *K,
+        F.col("i").alias("inc_code"),
+        "id",
+        "side",
+        "position",
+        nan_to_null("price"),
+        "quantity",
+        "broker",
+        "order_id",
+        "status",
+    )
+    rows = order_book.select(*K, "book_side", "inc_code")
+    return rows.join(ev, [*K, "inc_code"], "inner").select(
+        *K, "book_side", "inc_code", "id", "side", "position", "price", "quantity", "broker", "order_id", "status"
+    )

@@ -455,3 +455,35 @@ def refresh_catalog(
     merged = C.refreshed_catalog(old_catalog, new)
     write_catalog(merged, out_path, sep)
     return read_catalog(spark, out_path, sep)
+
+
+# --- readers ----------------------------------------------------------------
+
+
+def read_sessions(spark: SparkSession, root: str, dataset: str, symbols=None, dates=None) -> DataFrame:
+    """Stored rows of one dataset for the chosen sessions; all when a filter is None.
+
+    Symbols and dates are partition values, so the filters prune folders
+    before any file is opened. Datasets are independent of each other, and
+    a session that is not stored simply gives no rows.
+    """
+    df = read_stored(spark, root, dataset)
+    if symbols is not None:
+        df = df.where(F.col("symbol").isin(list(symbols)))
+    if dates is not None:
+        df = df.where(F.col("trade_date").isin([to_date(d) for d in dates]))
+    return df
+
+
+def read_account_data(spark: SparkSession, root: str, days=None, processed: bool = False) -> DataFrame:
+    """Stored account mirror rows of the given UTC days (all when None), raw or processed.
+
+    A processed day never stands in for a raw one; an absent day gives an
+    empty result with the same columns.
+    """
+    df = read_stored(spark, root, "mirror_processed" if processed else "mirror")
+    if days is not None:
+        if not isinstance(days, (list, tuple, set)):
+            days = [days]
+        df = df.where(F.col("trade_date").isin([to_date(d) for d in days]))
+    return df

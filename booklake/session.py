@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -65,3 +66,20 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         base = _checkpoint_dir(spark) or base
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` into the shared checkpoint folder and return the copy.
+
+    Used where one expensive result (the replayed books) feeds several
+    outputs: later stages read the checkpoint instead of replaying again,
+    and a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    if _checkpoint_dir(spark) is None:
+        shared_dir(spark, "checkpoint")
+    else:
+        sc = spark.sparkContext
+        if not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
+            sc.setCheckpointDir(_checkpoint_dir(spark))
+    return df.checkpoint(eager=True)

@@ -39,3 +39,27 @@ class Sources:
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.root, name)
         return self._cache[name]
+
+
+def distinct_values(spark: SparkSession, root: str, table: str, column: str, conditions: dict | None = None) -> DataFrame:
+    """Distinct values (as text) of ``column`` in a source table under AND-ed equalities.
+
+    NULL never satisfies a condition but is returned once as a value when
+    present. An unknown table or column gives an empty result, not an error.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    empty = spark.createDataFrame([], T.StructType([T.StructField("value", T.StringType())]))
+    schema = SOURCES.get(table)
+    if schema is None:
+        return empty
+    names = set(schema.fieldNames())
+    conditions = dict(conditions or {})
+    if column not in names or any(c not in names for c in conditions):
+        return empty
+    df = read_source(spark, root, table)
+    cond = F.lit(True)
+    for c, v in conditions.items():
+        cond = cond & F.coalesce(F.col(c) == F.lit(v), F.lit(False))
+    return df.where(cond).select(F.col(column).cast("string").alias("value")).distinct()
