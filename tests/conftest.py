@@ -3,7 +3,6 @@ import tempfile
 
 import pytest
 
-
 from booklake import build_session
 
 
@@ -21,6 +20,19 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sf001(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="booklake-test-")
