@@ -187,3 +187,67 @@ def time_slice(incrementals: DataFrame, symbol: str, start, end=None) -> DataFra
 def prepared_events(incrementals: DataFrame) -> DataFrame:
     """Typed, dated and sequenced events: the input of the replay and the lake."""
     return sequence_events(normalize_events(incrementals))
+
+
+# --- reference SQL ------------------------------------------------------------
+#
+# DuckDB statements over the source tables stating what the operators above
+# return; tests compare the two on whole tables.
+
+_DAY = "CAST(timezone('UTC', ts) AS DATE)"
+
+NORMALIZE_EVENTS_SQL = f"""
+SELECT id, ts, symbol, msg_seq_num, event_type, side, position,
+       CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+       quantity, broker, order_id, order_ts, status, {_DAY} AS trade_date
+FROM incrementals"""
+
+SEQUENCE_EVENTS_SQL = f"""
+SELECT id, symbol, {_DAY} AS trade_date,
+       row_number() OVER (PARTITION BY symbol, {_DAY} ORDER BY id) - 1 AS i
+FROM incrementals"""
+
+OPEN_SESSIONS_SQL = f"""
+SELECT symbol, {_DAY} AS trade_date, count(*) AS events FROM incrementals
+GROUP BY 1, 2 HAVING bool_or(coalesce(status = 'OPEN', false))"""
+
+ROUTE_SIDES_SQL = f"""
+SELECT id, symbol, {_DAY} AS trade_date, 'bid' AS book_side FROM incrementals WHERE side IS DISTINCT FROM 'A'
+UNION ALL
+SELECT id, symbol, {_DAY}, 'ask' FROM incrementals WHERE side IS DISTINCT FROM 'B'"""
+
+TIME_SLICE_SQL = """
+SELECT * FROM incrementals
+WHERE symbol = 'WDOJ25' AND ts >= TIMESTAMPTZ '2025-02-03 00:00:00+00' AND ts < TIMESTAMPTZ '2025-04-02 00:00:00+00'"""
+
+ENCODE_ORDER_IDS_SQL = f"""
+WITH s AS (SELECT symbol, {_DAY} AS trade_date, order_id, coalesce(order_id, 0) AS oid,
+                  row_number() OVER (PARTITION BY symbol, {_DAY} ORDER BY id) - 1 AS i FROM incrementals),
+f AS (SELECT symbol, trade_date, oid, min(i) AS first_i FROM s GROUP BY ALL)
+SELECT s.symbol, s.trade_date, s.i, s.order_id,
+       dense_rank() OVER (PARTITION BY f.symbol, f.trade_date ORDER BY f.first_i) - 1 AS code
+FROM s JOIN f USING (symbol, trade_date, oid)"""
+
+RUNNING_DEPTH_SQL = f"""
+WITH s AS (SELECT *, {_DAY} AS trade_date,
+                  row_number() OVER (PARTITION BY symbol, {_DAY} ORDER BY id) - 1 AS i FROM incrementals),
+r AS (SELECT *, 'bid' AS book_side FROM s WHERE side IS DISTINCT FROM 'A'
+      UNION ALL SELECT *, 'ask' FROM s WHERE side IS DISTINCT FROM 'B'),
+d AS (SELECT symbol, trade_date, book_side, i, position,
+             sum(CASE event_type WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1
+                 WHEN 'DELETE_FROM' THEN -coalesce(position, 0) ELSE 0 END)
+               OVER (PARTITION BY symbol, trade_date, book_side ORDER BY i) AS depth FROM r)
+SELECT symbol, trade_date, book_side, i, depth,
+       greatest(max(depth) OVER w, max(position) OVER w) + 10 AS bound
+FROM d WINDOW w AS (PARTITION BY symbol, trade_date, book_side)"""
+
+ATTACH_SNAPSHOTS_SQL = """
+WITH st AS (SELECT id, symbol, ts FROM incrementals WHERE event_type = 'STARTED'),
+sides AS (SELECT * FROM (VALUES ('bid', 'B'), ('ask', 'A')) v(book_side, code))
+SELECT st.id, st.symbol, st.ts, sides.book_side,
+       coalesce((SELECT list({'position': position, 'price': price, 'quantity': quantity, 'broker': broker,
+                              'order_id': order_id, 'msg_seq_num': msg_seq_num}
+                             ORDER BY position NULLS FIRST, msg_seq_num NULLS FIRST, price NULLS FIRST,
+                                      quantity NULLS FIRST, broker NULLS FIRST, order_id NULLS FIRST)
+                 FROM snapshots sn WHERE sn.symbol = st.symbol AND sn.ts = st.ts AND sn.side = sides.code), []) AS orders
+FROM st, sides"""

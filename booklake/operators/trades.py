@@ -204,3 +204,12 @@ def unknown_side_count(sided: DataFrame) -> DataFrame:
         F.count(F.when(F.col("side") == UNKNOWN, F.lit(1))).alias("unknown"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+# DuckDB statement over the trades table stating what eligible_trades returns.
+ELIGIBLE_TRADES_SQL = """
+SELECT ts, symbol, trade_id, msg_seq_num, price, quantity, buyer, seller, crossed, false AS deleted
+FROM trades
+WHERE crossed = false AND ts IS NOT NULL AND symbol IS NOT NULL AND trade_id IS NOT NULL
+  AND msg_seq_num IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND quantity IS NOT NULL
+  AND buyer IS NOT NULL AND seller IS NOT NULL"""

@@ -476,3 +476,159 @@ def active_contracts(mirror: DataFrame, roots: Iterable[str] = ("DOL", "WDO")) -
     root_list = F.array(*[F.lit(r) for r in roots])
     out = first.select("trade_date", F.col("_first.maturity").alias("maturity"), F.explode(root_list).alias("root"))
     return out.select("trade_date", "root", F.concat("root", "maturity").alias("symbol"))
+
+
+# --- reference SQL ------------------------------------------------------------
+#
+# DuckDB statements over the source tables (views named like the tables) that
+# state what the jobs above return. Tests run them on the same tables and
+# compare; they are not used by the jobs.
+
+
+def _parsed_sql(table: str, name_col: str, extra: str) -> str:
+    """SQL of parsed names: kind, symbol, field, side and trade_date of ``name_col``."""
+    d = "([0-9]+-[0-9]+-[0-9]+)"
+    return f"""
+    SELECT {extra}, kind, symbol, field, side,
+           CASE WHEN regexp_full_match(dtext, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN CAST(try_strptime(dtext, '%Y-%m-%d') AS DATE) END AS trade_date
+    FROM (
+      SELECT *,
+        CASE WHEN regexp_full_match(b, '{d}') THEN 'mirror'
+             WHEN regexp_full_match(b, '{d}_processed') THEN 'mirror_processed'
+             WHEN regexp_full_match(b, '([^-]+)-incremental-{d}') THEN 'incremental'
+             WHEN regexp_full_match(b, '([^-]+)-snapshot-{d}') THEN 'snapshot'
+             WHEN regexp_full_match(b, '([^-]+)-([^-]+)-(bid|ask)-{d}') THEN 'book'
+             WHEN regexp_full_match(b, '([^-]+)-{d}') THEN 'trades' END AS kind,
+        CASE WHEN regexp_full_match(b, '{d}(_processed)?') THEN NULL
+             WHEN regexp_full_match(b, '([^-]+)-(incremental|snapshot)-{d}')
+               OR regexp_full_match(b, '([^-]+)-([^-]+)-(bid|ask)-{d}')
+               OR regexp_full_match(b, '([^-]+)-{d}') THEN regexp_extract(b, '^([^-]+)-', 1) END AS symbol,
+        CASE WHEN regexp_full_match(b, '([^-]+)-(incremental|snapshot)-{d}') THEN NULL
+             WHEN regexp_full_match(b, '([^-]+)-([^-]+)-(bid|ask)-{d}') THEN regexp_extract(b, '^[^-]+-([^-]+)-', 1) END AS field,
+        CASE WHEN regexp_full_match(b, '([^-]+)-(incremental|snapshot)-{d}') THEN NULL
+             WHEN regexp_full_match(b, '([^-]+)-([^-]+)-(bid|ask)-{d}') THEN regexp_extract(b, '^[^-]+-[^-]+-(bid|ask)-', 1) END AS side,
+        regexp_extract(b, '([0-9]+-[0-9]+-[0-9]+)(_processed)?$', 1) AS dtext
+      FROM (SELECT *, regexp_replace({name_col}, '\\.parquet$', '') AS b FROM {table})
+    )"""
+
+
+PARSE_TITLES_SQL = _parsed_sql("catalog_titles", "title", "catalog, title")
+
+# Expected files: parsed catalog titles with a kind and a valid date.
+_EXPECTED_SQL = f"(SELECT * FROM ({PARSE_TITLES_SQL}) WHERE kind IS NOT NULL AND trade_date IS NOT NULL)"
+
+# Stored files: the latest listing, dataset from the first matching folder, kind fitting the dataset.
+_STORED_SQL = f"""(SELECT * FROM (
+  SELECT *, list_filter(string_split(directory, '/'),
+           lambda x: x IN ('events', 'trades', 'mirror', 'order_book', 'level_book'))[1] AS dataset
+  FROM ({_parsed_sql("(SELECT * FROM lake_files WHERE scan = (SELECT max(scan) FROM lake_files))", "file", "directory")})
+) WHERE trade_date IS NOT NULL AND (
+     (dataset = 'events' AND kind IN ('incremental', 'snapshot'))
+  OR (dataset = 'trades' AND kind = 'trades')
+  OR (dataset = 'mirror' AND kind IN ('mirror', 'mirror_processed'))
+  OR (dataset IN ('order_book', 'level_book') AND kind = 'book')))"""
+
+FILTER_CATALOG_SQL = f"""
+SELECT catalog, title, symbol, kind, trade_date FROM ({PARSE_TITLES_SQL})
+WHERE trade_date BETWEEN DATE '2025-02-10' AND DATE '2025-03-21' AND contains(kind, 'incremental')"""
+
+MISSING_EVENTS_SQL = f"""
+SELECT DISTINCT kind AS type, symbol, trade_date FROM {_EXPECTED_SQL} e
+WHERE catalog = 'events' AND kind IN ('incremental', 'snapshot')
+  AND NOT EXISTS (SELECT 1 FROM {_STORED_SQL} s
+                  WHERE s.dataset = 'events' AND s.kind = e.kind AND s.symbol = e.symbol AND s.trade_date = e.trade_date)"""
+
+MISSING_TRADES_SQL = f"""
+SELECT DISTINCT symbol, trade_date FROM {_EXPECTED_SQL} e
+WHERE catalog = 'trades' AND kind = 'trades'
+  AND NOT EXISTS (SELECT 1 FROM {_STORED_SQL} s
+                  WHERE s.dataset = 'trades' AND s.symbol = e.symbol AND s.trade_date = e.trade_date)"""
+
+MISSING_MIRROR_SQL = f"""
+SELECT DISTINCT trade_date FROM {_EXPECTED_SQL} e
+WHERE catalog = 'mirror' AND kind = 'mirror'
+  AND NOT EXISTS (SELECT 1 FROM {_STORED_SQL} s
+                  WHERE s.dataset = 'mirror' AND s.kind = 'mirror' AND s.trade_date = e.trade_date)"""
+
+GAP_REPORT_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT type AS dataset, symbol, trade_date FROM ({MISSING_EVENTS_SQL})
+  UNION ALL SELECT 'trades', symbol, trade_date FROM ({MISSING_TRADES_SQL})
+  UNION ALL SELECT 'mirror', CAST(NULL AS VARCHAR), trade_date FROM ({MISSING_MIRROR_SQL}))"""
+
+COMPLETE_EVENT_DAYS_SQL = f"""
+SELECT symbol, trade_date FROM {_STORED_SQL} WHERE dataset = 'events' AND kind = 'incremental'
+INTERSECT
+SELECT symbol, trade_date FROM {_STORED_SQL} WHERE dataset = 'events' AND kind = 'snapshot'"""
+
+MATCHING_DATES_SQL = f"""
+SELECT substr(symbol, 4, 3) AS maturity, trade_date FROM {_STORED_SQL}
+WHERE dataset IN ('events', 'trades') AND regexp_full_match(symbol, '(DOL|WDO)[A-Z][0-9]{{2}}')
+GROUP BY 1, 2 HAVING count(DISTINCT (substr(symbol, 1, 3), dataset)) = 4"""
+
+EVENT_COVERAGE_SQL = f"""
+WITH f AS (SELECT * FROM {_STORED_SQL} WHERE dataset = 'events' AND kind IN ('incremental', 'snapshot'))
+SELECT s.symbol, t.type,
+       coalesce((SELECT list(DISTINCT trade_date ORDER BY trade_date) FROM f
+                 WHERE f.symbol = s.symbol AND f.kind = t.type), []) AS dates
+FROM (SELECT DISTINCT symbol FROM f) s, (VALUES ('incremental'), ('snapshot')) t(type)"""
+
+TRADE_COVERAGE_SQL = f"""
+SELECT symbol, list(DISTINCT trade_date ORDER BY trade_date) AS dates
+FROM {_STORED_SQL} WHERE dataset = 'trades' GROUP BY symbol"""
+
+MIRROR_COVERAGE_SQL = f"SELECT DISTINCT trade_date FROM {_STORED_SQL} WHERE dataset = 'mirror' AND kind = 'mirror'"
+
+BOOK_COVERAGE_SQL = f"""
+WITH f AS (SELECT * FROM {_STORED_SQL}
+           WHERE dataset = 'order_book' AND field IN ('price', 'quantity', 'broker', 'inc_code', 'order_id'))
+SELECT s.symbol, g.field, g.side,
+       coalesce((SELECT list(DISTINCT trade_date ORDER BY trade_date) FROM f
+                 WHERE f.symbol = s.symbol AND f.field = g.field AND f.side = g.side), []) AS dates
+FROM (SELECT DISTINCT symbol FROM f) s,
+     (SELECT * FROM (VALUES ('price'), ('quantity'), ('broker'), ('inc_code'), ('order_id')) a(field),
+                    (VALUES ('bid'), ('ask')) b(side)) g"""
+
+AVAILABLE_DATES_SQL = f"""
+SELECT dataset, symbol, trade_date,
+       CAST(row_number() OVER (PARTITION BY dataset, symbol ORDER BY trade_date) AS INTEGER) AS rank
+FROM (SELECT DISTINCT dataset, symbol, trade_date FROM {_STORED_SQL} WHERE dataset = 'events')"""
+
+SOURCE_DAYS_SQL = """
+SELECT DISTINCT 'incremental' AS dataset, symbol, CAST(timezone('UTC', ts) AS DATE) AS trade_date FROM incrementals
+UNION SELECT DISTINCT 'snapshot', symbol, CAST(timezone('UTC', ts) AS DATE) FROM snapshots
+UNION SELECT DISTINCT 'trades', symbol, CAST(timezone('UTC', ts) AS DATE) FROM trades"""
+
+MIRROR_DAYS_SQL = "SELECT DISTINCT CAST(make_timestamp((ts // 1000)) AS DATE) AS trade_date FROM mirror"
+
+ACTIVE_CONTRACTS_SQL = """
+WITH f AS (
+  SELECT CAST(make_timestamp((ts // 1000)) AS DATE) AS trade_date,
+         arg_min(substr(symbol, 4, 3), (ts, symbol)) AS maturity
+  FROM mirror WHERE regexp_full_match(symbol, '(DOL|WDO)[A-Z][0-9]{2}') GROUP BY 1)
+SELECT trade_date, root, root || maturity AS symbol FROM f, (VALUES ('DOL'), ('WDO')) r(root)"""
+
+MERGE_CATALOG_SQL = """
+SELECT DISTINCT catalog, title FROM (
+  SELECT catalog, title FROM catalog_titles
+  UNION ALL
+  SELECT CASE WHEN dataset = 'trades' THEN 'trades' ELSE 'events' END,
+         CASE WHEN dataset = 'trades' THEN symbol || '-' || strftime(trade_date, '%Y-%m-%d')
+              ELSE symbol || '-' || dataset || '-' || strftime(trade_date, '%Y-%m-%d') END
+  FROM (""" + SOURCE_DAYS_SQL + "))"
+
+REFRESH_CATALOG_SQL = """
+WITH a AS (SELECT max(CAST(timezone('UTC', ts) AS DATE)) AS d FROM incrementals),
+lo AS (SELECT CAST(d AS TIMESTAMP) - INTERVAL 12 DAY AS lo, CAST(d AS TIMESTAMP) AS hi,
+              CAST(d AS TIMESTAMP) - INTERVAL 26 DAY AS mlo, CAST(d AS TIMESTAMP) + INTERVAL 1 DAY AS mhi FROM a)
+SELECT DISTINCT catalog, title FROM (
+  SELECT catalog, title FROM catalog_titles
+  UNION ALL SELECT 'events', symbol || '-incremental-' || strftime(CAST(timezone('UTC', ts) AS DATE), '%Y-%m-%d')
+    FROM incrementals, lo WHERE timezone('UTC', ts) BETWEEN lo AND hi
+  UNION ALL SELECT 'events', symbol || '-snapshot-' || strftime(CAST(timezone('UTC', ts) AS DATE), '%Y-%m-%d')
+    FROM snapshots, lo WHERE timezone('UTC', ts) BETWEEN lo AND hi
+  UNION ALL SELECT 'trades', symbol || '-' || strftime(CAST(timezone('UTC', ts) AS DATE), '%Y-%m-%d')
+    FROM trades, lo WHERE timezone('UTC', ts) BETWEEN lo AND hi
+  UNION ALL SELECT 'mirror', strftime(CAST(make_timestamp((ts // 1000)) AS DATE), '%Y-%m-%d')
+    FROM mirror, lo WHERE ts BETWEEN epoch_ns(mlo) AND epoch_ns(mhi))"""

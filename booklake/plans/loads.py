@@ -487,3 +487,43 @@ def read_account_data(spark: SparkSession, root: str, days=None, processed: bool
             days = [days]
         df = df.where(F.col("trade_date").isin([to_date(d) for d in days]))
     return df
+
+
+# --- reference SQL ------------------------------------------------------------
+#
+# DuckDB statements over the source tables stating what the load jobs store
+# (and read back) in their regular whole-table runs; tests compare the two.
+
+INGEST_BOOK_EVENTS_SQL = """
+SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS trade_date,
+       row_number() OVER (PARTITION BY symbol, CAST(timezone('UTC', ts) AS DATE) ORDER BY id) - 1 AS i,
+       id, ts, msg_seq_num, event_type, side, position, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+       quantity, broker, order_id, order_ts, status
+FROM incrementals"""
+
+INGEST_TRADES_SQL = """
+SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS trade_date, trade_id, ts, msg_seq_num,
+       CASE WHEN isnan(price) THEN NULL ELSE price END AS price, quantity, buyer, seller, crossed, deleted
+FROM trades"""
+
+INGEST_MIRROR_SQL = """
+SELECT mirror_id, ts, make_timestamp((ts // 1000)) AS event_time,
+       CAST(make_timestamp((ts // 1000)) AS DATE) AS trade_date,
+       symbol, account_id, order_id, cl_ord_id, side, order_type, price, quantity, filled_quantity, ord_status, text
+FROM mirror"""
+
+INGEST_DROPCOPY_SQL = """
+SELECT exec_id, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS trade_date, symbol, account_id,
+       order_id, side, price, quantity, exec_type, contra_broker
+FROM dropcopy_trades"""
+
+READ_DATASET_SQL = """
+SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS trade_date, ts, msg_seq_num,
+       CASE WHEN isnan(price) THEN NULL ELSE price END AS price, quantity
+FROM trades"""
+
+READ_ACCOUNT_DATA_SQL = """
+SELECT mirror_id, ts, make_timestamp((ts // 1000)) AS event_time, symbol, account_id, price, quantity
+FROM mirror"""
+
+CATALOG_CSV_SQL = "SELECT catalog, title FROM catalog_titles"

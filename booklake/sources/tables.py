@@ -63,3 +63,8 @@ def distinct_values(spark: SparkSession, root: str, table: str, column: str, con
     for c, v in conditions.items():
         cond = cond & F.coalesce(F.col(c) == F.lit(v), F.lit(False))
     return df.where(cond).select(F.col(column).cast("string").alias("value")).distinct()
+
+
+# DuckDB statement stating what distinct_values returns for the regular run:
+# the trading states carried by STATUS events, as text.
+DISTINCT_STATUS_SQL = "SELECT DISTINCT CAST(status AS VARCHAR) AS value FROM incrementals WHERE event_type = 'STATUS'"
