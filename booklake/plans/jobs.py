@@ -145,22 +145,19 @@ def running_depth(spark: SparkSession, root: str) -> DataFrame:
 # --- books ------------------------------------------------------------------
 
 
-def _stored_books(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    m = Market(spark, root)
-    lake = shared_dir(spark, "lake")
-    LD.build_books(spark, m.src.incrementals, m.src.snapshots, lake)
-    return LD.read_stored(spark, lake, dataset)
-
-
 def build_order_book(spark: SparkSession, root: str) -> DataFrame:
     """Replay every open session into per-side books and store them; returns the stored books."""
-    book = _stored_books(spark, root, "order_book")
+    m = Market(spark, root)
+    book = LD.build_order_books(spark, m.src.incrementals, m.src.snapshots, shared_dir(spark, "lake"))
     return book.select("symbol", "trade_date", "book_side", "inc_code", "ts", "msg_seq_num", "event_type", "orders")
 
 
-def build_level_book(spark: SparkSession, root: str) -> DataFrame:
+def build_level_book(spark: SparkSession, root: str, max_levels: int = 100) -> DataFrame:
     """Replay, collapse to price levels and store both books; returns the stored level book."""
-    book = _stored_books(spark, root, "level_book")
+    m = Market(spark, root)
+    lake = shared_dir(spark, "lake")
+    order_books = LD.build_order_books(spark, m.src.incrementals, m.src.snapshots, lake)
+    book = LD.build_level_books(spark, order_books, lake, max_levels)
     return book.select("symbol", "trade_date", "book_side", "inc_code", "ts", "msg_seq_num", "event_type", "levels")
 
 

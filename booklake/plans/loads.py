@@ -218,20 +218,19 @@ def ingest_dropcopy(
 # --- books ------------------------------------------------------------------
 
 
-def build_books(
+def build_order_books(
     spark: SparkSession,
     incrementals: DataFrame,
     snapshots: DataFrame,
     root: str,
     sessions: DataFrame | None = None,
-    max_levels: int = 100,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Replay open sessions and store their order and level books.
+    """Replay open sessions and store their order books; returns the stored books of this run.
 
-    The order book is written first and the level book is derived from the
-    stored order book, so the replay runs once and its output cuts the
-    lineage. Returns this run's manifest rows (kind 'book' for both).
+    Only the replayed sessions are overwritten. The replay output is already
+    spread over tasks by session, side and reset segment, so it is written
+    without another shuffle.
     """
     run_id = run_id or L.new_run_id()
     events = _restrict(incrementals.withColumn("trade_date", utc_date(F.col("ts"))), sessions).drop("trade_date")
@@ -240,17 +239,44 @@ def build_books(
             sessions.select(*K).distinct(), K, "left_semi"
         ).drop("trade_date")
     book = build_order_book(events, snapshots)
-    L.write_partitions(book, L.dataset_path(root, "order_book"), L.SESSION_PARTITIONS, ["book_side", "inc_code"])
-    written = read_stored(spark, root, "order_book")
-    if sessions is not None:
-        written = written.join(sessions.select(*K).distinct(), K, "left_semi")
-    else:
-        written = written.join(book.select(*K).distinct(), K, "left_semi")
-    levels = build_level_book(written, max_levels)
-    L.write_partitions(levels, L.dataset_path(root, "level_book"), L.SESSION_PARTITIONS, ["book_side", "inc_code"])
-    stored_levels = read_stored(spark, root, "level_book").join(written.select(*K).distinct(), K, "left_semi")
-    counts = _session_counts(written, "order_book", TT.BOOK).unionByName(_session_counts(stored_levels, "level_book", TT.BOOK))
-    L.record_manifest(spark, root, counts, run_id)
+    L.write_partitions(book, L.dataset_path(root, "order_book"), L.SESSION_PARTITIONS, ["book_side", "inc_code"], redistribute=False)
+    stored = read_stored(spark, root, "order_book")
+    replayed = events.withColumn("trade_date", utc_date(F.col("ts"))).select(*K).distinct()
+    written = stored.join(replayed, K, "left_semi")
+    L.record_manifest(spark, root, _session_counts(written, "order_book", TT.BOOK), run_id)
+    return written
+
+
+def build_level_books(
+    spark: SparkSession, order_books: DataFrame, root: str, max_levels: int = 100, run_id: str | None = None
+) -> DataFrame:
+    """Collapse stored order books into level books and store them; returns the stored level books."""
+    run_id = run_id or L.new_run_id()
+    levels = build_level_book(order_books, max_levels)
+    L.write_partitions(levels, L.dataset_path(root, "level_book"), L.SESSION_PARTITIONS, ["book_side", "inc_code"], redistribute=False)
+    stored = read_stored(spark, root, "level_book").join(order_books.select(*K).distinct(), K, "left_semi")
+    L.record_manifest(spark, root, _session_counts(stored, "level_book", TT.BOOK), run_id)
+    return stored
+
+
+def build_books(
+    spark: SparkSession,
+    incrementals: DataFrame,
+    snapshots: DataFrame,
+    root: str,
+    sessions: DataFrame | None = None,
+    max_levels: int = 100,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Replay open sessions and store their order and level books.
+
+    The level book is derived from the stored order book, so the replay runs
+    once and its stored output cuts the lineage. Returns this run's manifest
+    rows (kind 'book' for both).
+    """
+    run_id = run_id or L.new_run_id()
+    order_books = build_order_books(spark, incrementals, snapshots, root, sessions, run_id)
+    build_level_books(spark, order_books, root, max_levels, run_id)
     return L.read_manifest(spark, root, run_id)
 
 

@@ -56,16 +56,27 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
+def write_partitions(
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    sort_cols: list[str] | None = None,
+    redistribute: bool = True,
+) -> None:
     """Overwrite exactly the partitions present in ``df``.
 
-    Rows are range-partitioned on the partition and sort columns, so a very
-    large session spreads over several tasks (and files) instead of one, and
-    every file is sorted.
+    With ``redistribute`` rows are range-partitioned on the partition and
+    sort columns first, so a very large session spreads over several tasks
+    (and files) instead of one, and each task writes few folders. Results
+    that are already distributed by session (the replayed books) skip that
+    shuffle: re-sampling them for range bounds would recompute them.
+    Every file is sorted by the sort columns.
     """
     keys = [*partition_cols, *(sort_cols or [])]
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    if redistribute:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        df = df.repartitionByRange(parts, *keys)
+    ordered = df.sortWithinPartitions(*keys)
     (
         ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,13 +1,20 @@
 """File listings of a lake folder as a table.
 
-The listing is read with Spark's ``binaryFile`` source and never selects the
-``content`` column, so Spark lists files (in parallel for large trees)
-without opening them. Hidden folders (names starting with '.') are listed
-separately because Spark's file index skips them inside a tree.
+The driver lists only the first level of the root; every sub-folder then
+becomes one task that walks its own tree on an executor, so a lake with
+millions of files is listed in parallel and no file list passes through the
+driver. Hidden folders (names starting with '.') are walked too, which
+Spark's own file index would skip. File contents are never opened: only
+names, sizes and modification times are read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,37 +29,70 @@ LISTING = T.StructType(
     ]
 )
 
+# Executors receive the walker by value, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
+
+def _filesystem(uri: str):
+    from pyarrow import fs
+
+    if "://" in uri:
+        return fs.FileSystem.from_uri(uri)
+    return fs.LocalFileSystem(), uri
+
 
-def _local_path(path: F.Column) -> F.Column:
-    """Strip the ``file:`` scheme of local paths; other schemes are kept."""
-    return F.regexp_replace(path, r"^file:(//)?(?=/)", "")
+def _row(info, prefix: str) -> dict:
+    path = prefix + info.path
+    cut = path.rfind("/")
+    mtime = info.mtime
+    if mtime is not None and mtime.tzinfo is None:
+        mtime = mtime.replace(tzinfo=dt.timezone.utc)
+    return {
+        "path": path,
+        "directory": path[:cut],
+        "file": path[cut + 1 :],
+        "length": int(info.size),
+        "modified": pd.Timestamp(mtime).tz_convert("UTC") if mtime is not None else None,
+    }
 
 
-def _binary_listing(spark: SparkSession, root: str) -> DataFrame:
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    path = _local_path(F.col("path"))
-    return files.select(
-        path.alias("path"),
-        F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("directory"),
-        F.regexp_extract(path, r"([^/]*)$", 1).alias("file"),
-        F.col("length").cast("long").alias("length"),
-        F.col("modificationTime").alias("modified"),
-    )
+def _walk_trees(uri_prefix: str):
+    """Per-partition walker: each input row names one folder to list recursively."""
 
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
 
-def scan_listing(spark: SparkSession, root: str, hidden_dirs: list[str] | None = None) -> DataFrame:
+        filesystem = None
+        for batch in batches:
+            rows = []
+            for folder in batch["folder"]:
+                if filesystem is None:
+                    filesystem, _ = _filesystem(uri_prefix + folder) if uri_prefix else (fs.LocalFileSystem(), folder)
+                for info in filesystem.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True)):
+                    if info.type == fs.FileType.File and info.size:
+                        rows.append(_row(info, uri_prefix))
+            yield pd.DataFrame(rows, columns=[f.name for f in LISTING.fields])
+
+    return walk
+
+
+def scan_listing(spark: SparkSession, root: str) -> DataFrame:
     """Every regular non-empty file under ``root``: path, directory, file, length, modified.
 
-    ``hidden_dirs`` are folders (absolute paths) whose names start with '.'
-    and that Spark's recursive lookup would skip; each is listed from its own
-    root and added. File contents are never read.
+    Hidden folders are included. ``root`` is a local path or a URI that
+    PyArrow's file systems understand (``hdfs://``, ``s3://``, ...); paths
+    come back in the same form.
     """
-    out = _binary_listing(spark, root)
-    for extra in hidden_dirs or []:
-        out = out.unionByName(_binary_listing(spark, extra))
-    return out.dropDuplicates(["path"])
+    from pyarrow import fs
+
+    filesystem, base = _filesystem(root)
+    prefix = root[: len(root) - len(base)] if "://" in root and root.endswith(base) else ""
+    top = filesystem.get_file_info(fs.FileSelector(base.rstrip("/") or "/", recursive=False))
+    files = [_row(i, prefix) for i in top if i.type == fs.FileType.File and i.size]
+    folders = [i.path for i in top if i.type == fs.FileType.Directory]
+    listed = spark.createDataFrame(pd.DataFrame(files, columns=[f.name for f in LISTING.fields]), LISTING) if files else spark.createDataFrame([], LISTING)
+    if folders:
+        tasks = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(len(folders), "folder")
+        walked = tasks.mapInPandas(_walk_trees(prefix), LISTING)
+        listed = listed.unionByName(walked)
+    return listed.select(*[F.col(f.name).cast(f.dataType) for f in LISTING.fields])
