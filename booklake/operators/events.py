@@ -57,10 +57,13 @@ def sequence_events(events: DataFrame) -> DataFrame:
     """Zero-based arrival ordinal ``i`` by ``id`` within each session.
 
     Exact repeated rows share an id and take consecutive ordinals; being
-    identical, which copy gets which ordinal does not matter.
+    identical, which copy gets which ordinal does not matter. Sessions are
+    numbered block by block (``booklake.operators.scans``), so one very
+    large session does not end up in a single task.
     """
-    w = Window.partitionBy(*K).orderBy("id")
-    return events.withColumn("i", F.row_number().over(w).cast("long") - F.lit(1))
+    from booklake.operators.scans import blocked_running
+
+    return blocked_running(events, K, ["id"])
 
 
 def with_session_date(df: DataFrame, ts: str = "ts") -> DataFrame:

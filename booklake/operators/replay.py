@@ -20,12 +20,13 @@ are trimmed and an empty side is [].
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booklake.operators import bookfold
 from booklake.operators.bookfold import ReplayError, fold_batches
 from booklake.operators.events import keep_open_sessions, nan_to_null, normalize_events, route_sides
+from booklake.operators.scans import blocked_running
 from booklake.session import SESSION_KEYS
 from booklake.sources.schemas import ORDER_BOOK, SNAPSHOT_ORDER
 
@@ -45,31 +46,28 @@ def snapshot_keys(snapshots: DataFrame) -> DataFrame:
 def sequenced_with_segments(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Events with the ordinal ``i`` and per-side reset counts ``_seg_bid``, ``_seg_ask``.
 
-    Reset markers (one per STARTED row that has a snapshot) are unioned into
-    the events and ordered just before their event, so one window pass over
-    each session yields both the ordinal and the segment numbers. A reset
-    counts for the sides its STARTED event is routed to.
+    A reset is a STARTED event whose (symbol, ts) has snapshot rows; it
+    counts for the sides its event is routed to, and it opens the segment it
+    belongs to. Ordinals and reset counts are running sums over the session
+    computed block by block, so a very large session is numbered in parallel.
     """
-    started = events.where(F.col("event_type") == "STARTED").select("symbol", "trade_date", "ts", "id", "side")
-    side = F.coalesce(F.col("side"), F.lit(""))
-    markers = started.join(snapshot_keys(snapshots), ["symbol", "ts"], "left_semi").select(
-        "symbol",
-        "trade_date",
-        "id",
-        F.lit(True).alias("_marker"),
-        (side != "A").cast("long").alias("_bid_reset"),
-        (side != "B").cast("long").alias("_ask_reset"),
+    started = F.coalesce(F.col("event_type") == "STARTED", F.lit(False))
+    with_snap = snapshot_keys(snapshots).withColumn("_has_snap", F.lit(True))
+    # Only STARTED rows (a few per session) meet the snapshot keys.
+    flagged = (
+        events.where(started)
+        .join(with_snap, ["symbol", "ts"], "left")
+        .unionByName(events.where(~started).withColumn("_has_snap", F.lit(None).cast("boolean")))
     )
-    rows = events.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    run = (
-        Window.partitionBy(*K)
-        .orderBy("id", F.col("_marker").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reset = started & F.coalesce(F.col("_has_snap"), F.lit(False))
+    side = F.coalesce(F.col("side"), F.lit(""))
+    seq = blocked_running(
+        flagged,
+        K,
+        ["id"],
+        {"_seg_bid": reset & (side != "A"), "_seg_ask": reset & (side != "B")},
     )
-    rows = rows.withColumn("_seg_bid", F.sum(F.coalesce("_bid_reset", F.lit(0))).over(run))
-    rows = rows.withColumn("_seg_ask", F.sum(F.coalesce("_ask_reset", F.lit(0))).over(run))
-    rows = rows.withColumn("i", F.sum((~F.col("_marker")).cast("long")).over(run) - F.lit(1))
-    return rows.where(~F.col("_marker")).drop("_marker", "_bid_reset", "_ask_reset")
+    return seq.drop("_has_snap")
 
 
 def side_images(snapshots: DataFrame) -> DataFrame:

@@ -93,8 +93,15 @@ class Market:
         return TR.sided_trades(self.src.trades, self.quotes, strict=strict)
 
     def materialized(self) -> "Market":
-        """Cut the lineage after the replay when several outputs reuse the books."""
-        self.__dict__["order_book"] = materialize(self.order_book)
+        """Cut the lineage after the replay when several outputs reuse the books.
+
+        The level book carries the same keys as the order book, so it stands
+        in for it wherever only the keys are needed; quotes feed both the
+        spread check and the trade classification.
+        """
+        self.__dict__["level_book"] = materialize(self.level_book)
+        self.__dict__["order_book"] = self.level_book
+        self.__dict__["quotes"] = materialize(QU.quotes(self.level_book))
         return self
 
 
