@@ -2,7 +2,7 @@
 
 A running count over a session in arrival order is, done directly, a window
 partitioned by the session: one task per session, however large it is. Here
-a session is cut into *blocks* of consecutive ids (``id div block_size``):
+a session is cut into *blocks* of consecutive ids (``id >> block_bits``):
 
 1. count (and sum the flags) per (session, block): a map-side partial
    aggregate, so only one small row per block crosses the network;
@@ -11,7 +11,7 @@ a session is cut into *blocks* of consecutive ids (``id div block_size``):
 3. number the rows inside each (session, block) and add the offset.
 
 The large rows are shuffled once, by (session, block); a block holds at most
-``block_size`` distinct ids, so no task receives more than one block of any
+``2**block_bits`` distinct ids, so no task receives more than one block of any
 session, and a hot session spreads over as many tasks as it has blocks.
 """
 
@@ -20,11 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from booklake.functions.timecols import floor_div
-
-# Ids per block: large enough that the block table stays tiny next to the
-# events, small enough that one block fits comfortably in one task.
-BLOCK_SIZE = 1 << 20
+# Ids per block, as a power of two: large enough that the block table stays
+# tiny next to the events, small enough that one block fits in one task.
+BLOCK_BITS = 20
 
 
 def blocked_running(
@@ -33,14 +31,15 @@ def blocked_running(
     order: list[str],
     flags: dict[str, Column] | None = None,
     ordinal: str = "i",
-    block_size: int = BLOCK_SIZE,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Add a zero-based ``ordinal`` by ``order`` (first column ``id``) within ``keys``,
     and for each name in ``flags`` the running sum of that 0/1 column, current row
     included.
     """
     flags = flags or {}
-    rows = df.withColumn("_blk", floor_div(F.col(order[0]), block_size))
+    # An arithmetic shift is floor division by 2**block_bits, negative ids included.
+    rows = df.withColumn("_blk", F.shiftright(F.col(order[0]), block_bits))
     for name, expr in flags.items():
         rows = rows.withColumn(f"_f_{name}", expr.cast("long"))
     totals = rows.groupBy(*keys, "_blk").agg(

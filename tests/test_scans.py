@@ -11,12 +11,12 @@ from booklake.operators.scans import blocked_running
 from booklake.sources.tables import Sources
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000, 1 << 20])
-def test_blocked_running_matches_window(spark, data_dir, block_size):
+@pytest.mark.parametrize("block_bits", [0, 3, 10, 20])
+def test_blocked_running_matches_window(spark, data_dir, block_bits):
     events = normalize_events(Sources(spark, os.path.join(data_dir, "odd")).incrementals)
     keys = ["symbol", "trade_date"]
     flag = F.col("event_type") == "STARTED"
-    got = blocked_running(events, keys, ["id"], {"starts": flag}, block_size=block_size)
+    got = blocked_running(events, keys, ["id"], {"starts": flag}, block_bits=block_bits)
     w = Window.partitionBy(*keys).orderBy("id")
     want = events.withColumn("i", F.row_number().over(w) - 1).withColumn(
         "starts", F.sum(flag.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
