@@ -12,10 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from booklake.operators.levels import depth_prices, depth_quantities
-from booklake.session import SESSION_KEYS
+from booklake.operators.scans import blocked_carry
+from booklake.session import SESSION_KEYS, materialize
 
 K = list(SESSION_KEYS)
 
+# Quote rows are carried forward in blocks of about a minute of feed time
+# (2**26 microseconds), so a very busy session is filled by many tasks.
+TIME_BLOCK_BITS = 26
+
+
+def time_block(ts: Column) -> Column:
+    """A block number that never decreases with time."""
+    return F.shiftright(F.unix_micros(ts), TIME_BLOCK_BITS)
+
+
 def side_rank() -> Column:
     """Bid rows sort before ask rows."""
     return F.when(F.col("book_side") == "bid", F.lit(0)).otherwise(F.lit(1))
@@ -32,13 +43,14 @@ def carry_forward_to_message_ends(rows: DataFrame, values: dict[str, Column]) ->
     ``values`` maps an output column to an expression evaluated on the rows of
     its own side; on the other side's rows it is NULL and gets carried.
     """
-    rows = rows.withColumn("_side_rank", side_rank())
-    for name, expr in values.items():
-        rows = rows.withColumn(f"_{name}", expr)
-    rows = rows.repartition(*K)
-    run = Window.partitionBy(*K).orderBy(*quote_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name in values:
-        rows = rows.withColumn(name, F.last(f"_{name}", ignorenulls=True).over(run))
+    rows = rows.select(
+        *K, "book_side", "inc_code", "ts", "msg_seq_num", "event_type", side_rank().alias("_side_rank"),
+        *[expr.alias(f"_{name}") for name, expr in values.items()],
+    )
+    # The carry reads its input twice (block summaries, then the rows); a
+    # narrow checkpoint keeps the replay behind it from running twice.
+    rows = materialize(rows)
+    rows = blocked_carry(rows, K, time_block(F.col("ts")), quote_order(), {name: f"_{name}" for name in values})
     last_event = F.max("inc_code").over(Window.partitionBy(*K, "msg_seq_num"))
     rows = rows.withColumn("_msg_end", last_event)
     return rows.where(F.col("inc_code") == F.col("_msg_end"))
@@ -116,12 +128,15 @@ def first_quote_per_message(quote_rows: DataFrame) -> DataFrame:
 
     ``prev_bid`` and ``prev_ask`` are the bid and ask prices of the first row
     of the previous message in quote order; NULL for the session's first.
+    The lag is a block-wise carry over time, so it does not gather a whole
+    session in one task.
     """
     q = quote_rows.withColumn("_side_rank", side_rank())
     first = Window.partitionBy(*K, "msg_seq_num").orderBy(*quote_order())
     q = q.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
-    order = Window.partitionBy(*K).orderBy(*quote_order())
-    return q.select(
+    q = q.withColumn("_px", F.struct(F.col("bid_price").alias("b"), F.col("ask_price").alias("a")))
+    lagged = blocked_carry(q, K, time_block(F.col("ts")), quote_order(), {"_prev": "_px"}, exclusive=True)
+    return lagged.select(
         *K,
         "msg_seq_num",
         "ts",
@@ -129,8 +144,8 @@ def first_quote_per_message(quote_rows: DataFrame) -> DataFrame:
         "_side_rank",
         "bid_price",
         "ask_price",
-        F.lag("bid_price").over(order).alias("prev_bid"),
-        F.lag("ask_price").over(order).alias("prev_ask"),
+        F.col("_prev.b").alias("prev_bid"),
+        F.col("_prev.a").alias("prev_ask"),
     )
 
 

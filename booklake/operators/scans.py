@@ -60,3 +60,45 @@ def blocked_running(
         out = out.withColumn(name, F.sum(f"_f_{name}").over(running) + F.col(f"_o_{name}"))
     drop = ["_blk", "_o_n", *[c for name in flags for c in (f"_f_{name}", f"_o_{name}")]]
     return out.drop(*drop)
+
+
+def blocked_carry(
+    df: DataFrame,
+    keys: list[str],
+    block: Column,
+    order: list[Column],
+    values: dict[str, str],
+    exclusive: bool = False,
+    descending: bool = False,
+) -> DataFrame:
+    """Carry the last non-NULL value of columns along ``order`` within ``keys``, block by block.
+
+    ``values`` maps an output column to the input column it fills. ``block``
+    must not decrease along ``order`` (for example a time bucket of the
+    first order column). With ``exclusive`` the current row is left out
+    (the value of the nearest earlier row, as ``lag`` gives for columns
+    that are never NULL); with ``descending`` values are carried backwards
+    (the nearest later row, as ``lead``).
+
+    Each block reports its last non-NULL value per column (a partial
+    aggregate), a window over that small block table turns them into
+    carry-ins, and a window inside each (keys, block) fills the rows,
+    falling back to the carry-in. The input is read twice, so it should be
+    cheap to read again (a scan or a checkpoint).
+    """
+    rows = df.withColumn("_blk", -block if descending else block).withColumn("_ord", F.struct(*order))
+    pick = F.min_by if descending else F.max_by
+    lasts = rows.groupBy(*keys, "_blk").agg(
+        *[pick(F.col(src), F.when(F.col(src).isNotNull(), F.col("_ord"))).alias(f"_l_{out}") for out, src in values.items()]
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select(
+        *keys, "_blk", *[F.last(f"_l_{out}", ignorenulls=True).over(earlier).alias(f"_c_{out}") for out in values]
+    )
+    sort = [c.desc() for c in order] if descending else order
+    end = -1 if exclusive else Window.currentRow
+    inside = Window.partitionBy(*keys, "_blk").orderBy(*sort).rowsBetween(Window.unboundedPreceding, end)
+    out = rows.join(carry, [*keys, "_blk"], "inner")
+    for name, src in values.items():
+        out = out.withColumn(name, F.coalesce(F.last(F.col(src), ignorenulls=True).over(inside), F.col(f"_c_{name}")))
+    return out.drop("_blk", "_ord", *[f"_c_{name}" for name in values])

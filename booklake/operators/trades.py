@@ -7,11 +7,12 @@ message and the chain windows then reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booklake.functions.timecols import utc_date
 from booklake.operators.quotes import first_quote_per_message, last_quote_per_message
+from booklake.operators.scans import blocked_carry
 from booklake.session import SESSION_KEYS
 
 K = list(SESSION_KEYS)
@@ -37,6 +38,10 @@ SIDED_COLUMNS = [
 
 BUY, SELL, UNKNOWN = 0, 1, 2
 
+# Trades and quotes are matched, and messages linked, in blocks of 2**16
+# consecutive message numbers, so a very busy session spreads over tasks.
+MESSAGE_BLOCK_BITS = 16
+
 
 def eligible_trades(trades: DataFrame) -> DataFrame:
     """Trades that can be classified: not crossed, ``deleted`` reset to false, no NULLs.
@@ -76,8 +81,8 @@ def trades_asof_quotes(eligible: DataFrame, quote_rows: DataFrame, strict: bool
     q = q.withColumn("_kind", F.lit(quote_rank))
     t = trades.withColumn("_kind", F.lit(trade_rank)).withColumn("_q", F.lit(None).cast(q.schema["_q"].dataType))
     both = t.unionByName(q, allowMissingColumns=True)
-    run = Window.partitionBy(*K).orderBy("msg_seq_num", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both = both.withColumn("_asof", F.last("_q", ignorenulls=True).over(run))
+    order = [F.col("msg_seq_num"), F.col("_kind")]
+    both = blocked_carry(both, K, F.shiftright(F.col("msg_seq_num"), MESSAGE_BLOCK_BITS), order, {"_asof": "_q"})
     out = both.where(F.col("_kind") == trade_rank)
     return out.select(
         *K,
@@ -142,17 +147,16 @@ def link_fragments(per_message: DataFrame, packet: int = 17) -> DataFrame:
     message has the same ts, and the same last buyer or the same last seller;
     the session's last message never continues.
     """
-    order = Window.partitionBy(*K).orderBy("msg_seq_num")
-
-    def nxt(c: str):
-        return F.lead(c).over(order)
-
-    same_party = (F.col("buyer") == nxt("buyer")) | (F.col("seller") == nxt("seller"))
-    continues = (F.col("fills") == F.lit(packet)) & (nxt("ts") == F.col("ts")) & same_party
-    df = per_message.withColumn("continues", F.coalesce(continues, F.lit(False)))
-    ahead = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    chain_end = F.first(F.when(~F.col("continues"), F.col("msg_seq_num")), ignorenulls=True).over(ahead)
-    return df.withColumn("chain_end", chain_end)
+    block = F.shiftright(F.col("msg_seq_num"), MESSAGE_BLOCK_BITS)
+    order = [F.col("msg_seq_num")]
+    rows = per_message.withColumn("_me", F.struct("ts", "buyer", "seller"))
+    rows = blocked_carry(rows, K, block, order, {"_next": "_me"}, exclusive=True, descending=True)
+    same_party = (F.col("buyer") == F.col("_next.buyer")) | (F.col("seller") == F.col("_next.seller"))
+    continues = (F.col("fills") == F.lit(packet)) & (F.col("_next.ts") == F.col("ts")) & same_party
+    rows = rows.withColumn("continues", F.coalesce(continues, F.lit(False))).drop("_me", "_next")
+    rows = rows.withColumn("_end", F.when(~F.col("continues"), F.col("msg_seq_num")))
+    rows = blocked_carry(rows, K, block, order, {"chain_end": "_end"}, descending=True)
+    return rows.drop("_end")
 
 
 def aggregated_trades(sided: DataFrame, packet: int = 17) -> DataFrame:

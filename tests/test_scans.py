@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from booklake.operators.events import normalize_events
-from booklake.operators.scans import blocked_running
+from booklake.operators.scans import blocked_carry, blocked_running
 from booklake.sources.tables import Sources
 
 
@@ -28,3 +28,26 @@ def test_blocked_running_matches_window(spark, data_dir, block_bits):
         return sorted(map(tuple, df.groupBy(*keys, "id").agg(F.max("starts")).collect()))
 
     assert per_id(got) == per_id(want)
+
+
+@pytest.mark.parametrize("bits", [0, 2, 8])
+def test_blocked_carry_matches_windows(spark, data_dir, bits):
+    # The order must be total for lag and lead to be defined: one row per trade id.
+    trades = Sources(spark, os.path.join(data_dir, "odd")).trades.dropDuplicates(["trade_id"]).withColumn("trade_date", F.to_date("ts"))
+    keys = ["symbol", "trade_date"]
+    order = [F.col("trade_id")]
+    block = F.shiftright(F.col("trade_id"), bits)
+    rows = trades.withColumn("_b", F.when(F.col("buyer") % 3 == 0, F.col("buyer")))
+    got = blocked_carry(rows, keys, block, order, {"fill": "_b"})
+    got = blocked_carry(got, keys, block, order, {"back": "_b"}, descending=True)
+    got = blocked_carry(got, keys, block, order, {"prev": "trade_id"}, exclusive=True)
+    got = blocked_carry(got, keys, block, order, {"next": "trade_id"}, exclusive=True, descending=True)
+    w = Window.partitionBy(*keys).orderBy("trade_id")
+    want = (
+        rows.withColumn("fill", F.last("_b", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("back", F.first("_b", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("prev", F.last("trade_id", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("next", F.first("trade_id", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)))
+    )
+    cols = ["symbol", "trade_date", "trade_id", "fill", "back", "prev", "next"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
