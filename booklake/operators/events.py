@@ -143,14 +143,18 @@ def encode_order_ids(events: DataFrame) -> DataFrame:
     """Zero-based codes of order ids in order of first appearance per session.
 
     NULL ids count as 0. The first appearance of an id is its smallest ``i``;
-    codes are the dense rank of that first appearance.
+    an id's code is the number of distinct ids of the session that appear
+    first before it. The distinct ids are numbered block by block in order
+    of first appearance and the codes joined back by (session, id).
     """
+    from booklake.operators.scans import blocked_running
+
     oid = F.coalesce(F.col("order_id"), F.lit(0).cast("long"))
     df = events.withColumn("_oid", oid)
-    first = Window.partitionBy(*K, "_oid")
-    df = df.withColumn("_first", F.min("i").over(first))
-    code = F.dense_rank().over(Window.partitionBy(*K).orderBy("_first")) - F.lit(1)
-    return df.select("symbol", "trade_date", "i", "order_id", code.cast("long").alias("code"))
+    firsts = df.groupBy(*K, "_oid").agg(F.min("i").alias("_first"))
+    codes = blocked_running(firsts, K, ["_first"], ordinal="code")
+    out = df.join(codes.select(*K, "_oid", "code"), [*K, "_oid"], "inner")
+    return out.select("symbol", "trade_date", "i", "order_id", F.col("code").cast("long").alias("code"))
 
 
 def running_depth(events: DataFrame) -> DataFrame:
@@ -158,7 +162,11 @@ def running_depth(events: DataFrame) -> DataFrame:
 
     +1 per INSERT, -1 per DELETE, -position per DELETE_FROM (NULL as 0). The
     bound is the larger of the peak depth and the largest position, plus 10.
+    The running sum is taken block by block and the bound is a per-side
+    aggregate joined back, so no window spans a whole session.
     """
+    from booklake.operators.scans import blocked_running
+
     routed = route_sides(events)
     step = (
         F.when(F.col("event_type") == "INSERT", F.lit(1))
@@ -167,11 +175,12 @@ def running_depth(events: DataFrame) -> DataFrame:
         .otherwise(F.lit(0))
         .cast("long")
     )
-    run = Window.partitionBy(*K, "book_side").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*K, "book_side")
-    df = routed.withColumn("depth", F.sum(step).over(run))
-    bound = F.greatest(F.max("depth").over(whole), F.max(F.col("position").cast("long")).over(whole)) + F.lit(10)
-    return df.select("symbol", "trade_date", "book_side", "i", "depth", bound.cast("long").alias("bound"))
+    keys = [*K, "book_side"]
+    df = blocked_running(routed, keys, ["i"], {"depth": step}, ordinal="_n")
+    bounds = df.groupBy(*keys).agg(
+        (F.greatest(F.max("depth"), F.max(F.col("position").cast("long"))) + F.lit(10)).cast("long").alias("bound")
+    )
+    return df.join(bounds, keys, "inner").select("symbol", "trade_date", "book_side", "i", "depth", "bound")
 
 
 def time_slice(incrementals: DataFrame, symbol: str, start, end=None) -> DataFrame:

@@ -34,7 +34,7 @@ def blocked_running(
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Add a zero-based ``ordinal`` by ``order`` (first column ``id``) within ``keys``,
-    and for each name in ``flags`` the running sum of that 0/1 column, current row
+    and for each name in ``flags`` the running sum of that integer column, current row
     included.
     """
     flags = flags or {}

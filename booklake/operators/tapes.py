@@ -7,22 +7,29 @@ sideless event. A pair tape interleaves two instruments of one maturity
 (for example the full and the mini dollar future) by feed message so each
 row shows both instruments' best levels.
 
-Windows are partitioned by session (or by maturity and day for pairs), so
-each tape is built after one shuffle of its rows.
+The fill is block-wise (``booklake.operators.scans.blocked_carry``) over
+event ordinals, or message numbers for pairs, so a very busy session is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booklake.operators.events import nan_to_null
+from booklake.operators.scans import blocked_carry
+from booklake.operators.trades import MESSAGE_BLOCK_BITS
 from booklake.plans.catalog import futures_parts
+from booklake.session import materialize
 
 K = ["symbol", "trade_date"]
 
+# Tape rows are filled in blocks of 2**16 consecutive event ordinals.
+ORDINAL_BLOCK_BITS = 16
+
 # Event columns carried on a tape and filled forward; text columns keep NULL.
 FILLED_EVENT_COLUMNS = ["position", "price", "quantity", "broker", "order_id"]
 TOP_COLUMNS = ["bid_price", "bid_quantity", "ask_price", "ask_quantity"]
@@ -68,13 +75,14 @@ def book_tape(level_book: DataFrame, events: DataFrame) -> DataFrame:
         _top("ask", "price").alias("_ask_price"),
         _top("ask", "quantity").alias("_ask_quantity"),
     ).join(ev, [*K, "inc_code"], "inner")
-    side_rank = F.when(F.col("book_side") == "ask", F.lit(0)).otherwise(F.lit(1))
-    run = Window.partitionBy(*K).orderBy("inc_code", side_rank).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = rows
-    for c in TOP_COLUMNS:
-        filled = filled.withColumn(c, F.last(f"_{c}", ignorenulls=True).over(run))
-    for c in FILLED_EVENT_COLUMNS:
-        filled = filled.withColumn(c, F.last(c, ignorenulls=True).over(run))
+    rows = rows.withColumn("_side_rank", F.when(F.col("book_side") == "ask", F.lit(0)).otherwise(F.lit(1)))
+    rows = rows.select("*", *[F.col(c).alias(f"_e_{c}") for c in FILLED_EVENT_COLUMNS]).drop(*FILLED_EVENT_COLUMNS)
+    # The block-wise fill reads its input twice; a checkpoint keeps the replay from running twice.
+    rows = materialize(rows)
+    values = {c: f"_{c}" for c in TOP_COLUMNS}
+    values.update({c: f"_e_{c}" for c in FILLED_EVENT_COLUMNS})
+    order = [F.col("inc_code"), F.col("_side_rank")]
+    filled = blocked_carry(rows, K, F.shiftright(F.col("inc_code"), ORDINAL_BLOCK_BITS), order, values)
     out = filled.select(
         "symbol",
         F.substring("symbol", 1, 3).alias("root"),
@@ -111,15 +119,13 @@ def pair_tape(tape: DataFrame, roots: Iterable[str] = ("DOL", "WDO")) -> DataFra
     for r in roots:
         for c in TOP_COLUMNS:
             legs = legs.withColumn(f"_{r.lower()}_{c}", F.when(F.col("root") == r, F.col(c)))
-    side_rank = F.when(F.col("book_side") == "ask", F.lit(0)).otherwise(F.lit(1))
-    run = (
-        Window.partitionBy("maturity", "trade_date")
-        .orderBy("msg_seq_num", "_leg", "inc_code", side_rank)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    legs = legs.withColumn("_side_rank", F.when(F.col("book_side") == "ask", F.lit(0)).otherwise(F.lit(1)))
     leg_cols = [f"{r.lower()}_{c}" for r in roots for c in TOP_COLUMNS]
-    for c in leg_cols:
-        legs = legs.withColumn(c, F.last(f"_{c}", ignorenulls=True).over(run))
+    keep = ["maturity", "trade_date", "msg_seq_num", "symbol", "root", "inc_code", "book_side", "ts", "event_type", "_leg", "_side_rank"]
+    legs = materialize(legs.select(*keep, *[f"_{c}" for c in leg_cols]))
+    order = [F.col("msg_seq_num"), F.col("_leg"), F.col("inc_code"), F.col("_side_rank")]
+    block = F.shiftright(F.col("msg_seq_num"), MESSAGE_BLOCK_BITS)
+    legs = blocked_carry(legs, ["maturity", "trade_date"], block, order, {c: f"_{c}" for c in leg_cols})
     out = legs.select(
         "maturity",
         "trade_date",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from booklake.functions.timecols import utc_date
 from booklake.operators.quotes import first_quote_per_message, last_quote_per_message
 from booklake.operators.scans import blocked_carry
-from booklake.session import SESSION_KEYS
+from booklake.session import SESSION_KEYS, materialize
 
 K = list(SESSION_KEYS)
 
@@ -149,7 +149,9 @@ def link_fragments(per_message: DataFrame, packet: int = 17) -> DataFrame:
     """
     block = F.shiftright(F.col("msg_seq_num"), MESSAGE_BLOCK_BITS)
     order = [F.col("msg_seq_num")]
-    rows = per_message.withColumn("_me", F.struct("ts", "buyer", "seller"))
+    # One row per trade message, read by two block-wise passes: checkpoint it
+    # so the classification behind it runs once.
+    rows = materialize(per_message).withColumn("_me", F.struct("ts", "buyer", "seller"))
     rows = blocked_carry(rows, K, block, order, {"_next": "_me"}, exclusive=True, descending=True)
     same_party = (F.col("buyer") == F.col("_next.buyer")) | (F.col("seller") == F.col("_next.seller"))
     continues = (F.col("fills") == F.lit(packet)) & (F.col("_next.ts") == F.col("ts")) & same_party
