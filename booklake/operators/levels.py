@@ -44,14 +44,21 @@ def levels_expr(orders: str = "orders", max_levels: int | None = 100) -> Column:
         "(acc, x) -> acc + coalesce(x.quantity, CAST(0 AS BIGINT))), "
         f"'broker', get({o}, s).broker, "
         f"'level_len', CASE WHEN get({o}, s).price IS NULL THEN 1 ELSE "
-        f"CAST(size(filter({o}, x -> x IS NOT NULL AND x.price = get({o}, s).price)) AS INT) END) END"
-    )
+        "CAST(size(_sorted) + 2 - array_position(_sorted, get({o}, s).price) "
+        "- array_position(reverse(_sorted), get({o}, s).price) AS INT) END) END"
+    ).replace("{o}", o)
     body = (
         f"CASE WHEN {o} IS NULL THEN NULL WHEN size({o}) = 0 THEN CAST(array() AS {_LEVEL_TYPE}) "
         f"ELSE transform({kept}, (s, j) -> {level}) END"
     )
-    # _starts is computed once per row through a lambda binding.
-    expr = f"aggregate(array({starts}), CAST(NULL AS {_LEVEL_TYPE}), (acc, _starts) -> {body})"
+    # _starts (run starts) and _sorted (the row's non-NULL prices, sorted) are
+    # computed once per row through lambda bindings; a level's level_len is
+    # the span of its price in _sorted, found by two native array scans.
+    sorted_prices = f"array_sort(filter(transform({o}, x -> x.price), p -> p IS NOT NULL))"
+    expr = (
+        f"aggregate(array({starts}), CAST(NULL AS {_LEVEL_TYPE}), (acc, _starts) -> "
+        f"aggregate(array({sorted_prices}), CAST(NULL AS {_LEVEL_TYPE}), (acc2, _sorted) -> {body}))"
+    )
     return F.expr(expr).cast(F.ArrayType(LEVEL))
 
 
