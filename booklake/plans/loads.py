@@ -122,7 +122,11 @@ def ingest_book_events(
     snaps = snapshots.withColumn("trade_date", utc_date(F.col("ts")))
     snaps = snaps.withColumn("price", F.when(F.isnan("price"), F.lit(None).cast("double")).otherwise(F.col("price")))
     snaps = snaps.join(event_sessions, K, "left_semi")
-    L.write_partitions(events.select(*[f.name for f in LAKE_EVENTS.fields]), L.dataset_path(root, "events"), L.SESSION_PARTITIONS, ["i"])
+    # Numbering already spread every session over tasks by id block; write as is.
+    L.write_partitions(
+        events.select(*[f.name for f in LAKE_EVENTS.fields]), L.dataset_path(root, "events"), L.SESSION_PARTITIONS, ["i"],
+        redistribute=False,
+    )
     L.write_partitions(
         snaps.select(*[f.name for f in LAKE_SNAPSHOTS.fields]),
         L.dataset_path(root, "snapshots"),
