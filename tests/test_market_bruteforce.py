@@ -83,3 +83,89 @@ def test_aggregated_trades_match_walk(spark, tables):
     got = Counter(tuple(r[c] for c in cols) for r in jobs.aggregated_trades(spark, root).collect())
     want = Counter(tuple(r[c] for c in cols) for r in BF.aggregated_trades(BF.sided_trades(trades, q)))
     assert got == want
+
+
+def _levels_by_key(books):
+    return {(b["symbol"], b["trade_date"], b["book_side"], b["inc_code"]): BF.levels(b["orders"]) for b in books}
+
+
+def test_integrity_checks_match_walk(spark, tables):
+    root, _, books, q = tables
+    lv = _levels_by_key(books)
+    want_spread = Counter(
+        (r["symbol"], r["trade_date"], r["book_side"], r["inc_code"])
+        for r in q
+        if r["ask_price"] is not None and r["bid_price"] is not None and r["ask_price"] != 0 and r["ask_price"] - r["bid_price"] <= 0
+    )
+    got_spread = Counter((r["symbol"], r["trade_date"], r["book_side"], r["inc_code"]) for r in jobs.check_spread(spark, root).collect())
+    assert got_spread == want_spread
+
+    def misordered(side, levels):
+        prices = []
+        for p, *_ in levels:
+            if p == 0.0:
+                break
+            if p is not None:
+                prices.append(p)
+        pairs = zip(prices, prices[1:])
+        return any(b > a for a, b in pairs) if side == "bid" else any(b < a for a, b in pairs)
+
+    def holed(levels):
+        prices = [p for p, *_ in levels]
+        if 0.0 not in prices:
+            return False
+        return any(p is not None and p != 0.0 for p in prices[prices.index(0.0) + 1 :])
+
+    want_order = {k for k, levels in lv.items() if misordered(k[2], levels)}
+    want_holes = {k for k, levels in lv.items() if holed(levels)}
+    def key(r):
+        return (r["symbol"], r["trade_date"], r["book_side"], r["inc_code"])
+
+    assert {key(r) for r in jobs.check_price_order(spark, root).collect()} == want_order
+    assert {key(r) for r in jobs.check_book_holes(spark, root).collect()} == want_holes
+
+
+def test_message_ends_and_previous_quote_match_walk(spark, tables):
+    root, _, books, q = tables
+    last = {}
+    for b in books:
+        k = (b["symbol"], b["trade_date"], b["msg_seq_num"])
+        last[k] = max(last.get(k, -1), b["inc_code"])
+    want = Counter(
+        (b["symbol"], b["trade_date"], b["book_side"], b["inc_code"], b["msg_seq_num"])
+        for b in books
+        if b["inc_code"] == last[(b["symbol"], b["trade_date"], b["msg_seq_num"])]
+    )
+    cols = ["symbol", "trade_date", "book_side", "inc_code", "msg_seq_num"]
+    assert Counter(tuple(r[c] for c in cols) for r in jobs.message_ends(spark, root).collect()) == want
+
+    sessions = {}
+    for r in q:
+        sessions.setdefault((r["symbol"], r["trade_date"]), []).append(r)
+    want_prev = set()
+    for (symbol, day), rows in sessions.items():
+        rows.sort(key=lambda r: (r["ts"], r["inc_code"], 0 if r["book_side"] == "bid" else 1))
+        seen, prev = set(), None
+        for r in rows:
+            if r["msg_seq_num"] in seen:
+                continue
+            seen.add(r["msg_seq_num"])
+            want_prev.add((symbol, day, r["msg_seq_num"], prev["bid_price"] if prev else None, prev["ask_price"] if prev else None))
+            prev = r
+    got_prev = {tuple(r) for r in jobs.previous_quote(spark, root).select("symbol", "trade_date", "msg_seq_num", "prev_bid", "prev_ask").collect()}
+    assert got_prev == want_prev
+
+
+def test_skipped_events_match_walk(spark, tables):
+    root, _, books, _ = tables
+    emitted = {(b["symbol"], b["trade_date"], b["inc_code"]) for b in books}
+    inc = pq.read_table(os.path.join(root, "incrementals.parquet"))
+    events = BF.sequenced_events(inc)
+    opened = BF.open_keys(events)
+    want = Counter(
+        (r["symbol"], r["trade_date"], r["i"], r["id"], r["msg_seq_num"], r["event_type"])
+        for r in events
+        if (r["symbol"], r["trade_date"]) in opened and (r["symbol"], r["trade_date"], r["i"]) not in emitted
+    )
+    cols = ["symbol", "trade_date", "i", "id", "msg_seq_num", "event_type"]
+    assert Counter(tuple(r[c] for c in cols) for r in jobs.skipped_events(spark, root).collect()) == want
