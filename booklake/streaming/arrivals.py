@@ -41,6 +41,17 @@ AUDIT = T.StructType(
 )
 
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     """The audit table; empty before the first append."""
     try:
@@ -95,3 +106,45 @@ def file_arrivals(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
     return writer.start()
+
+
+def lake_file_stream(spark: SparkSession, lake_root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """New files of a lake folder as a stream of listing rows, straight from the file system.
+
+    Spark's file source reports each new file once (its checkpoint remembers
+    what was seen); the file contents are never read. Hidden folders and
+    names starting with '_' are not reported by the file source.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.load(lake_root)
+    path = F.regexp_replace(F.col("path"), r"^file:(//)?(?=/)", "")
+    return files.select(
+        path.alias("path"),
+        F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("directory"),
+        F.regexp_extract(path, r"([^/]*)$", 1).alias("file"),
+        F.col("length").cast("long").alias("length"),
+        F.col("modificationTime").alias("modified"),
+        F.lit(None).cast("int").alias("scan"),
+    )
+
+
+def lake_arrivals(
+    spark: SparkSession,
+    lake_root: str,
+    audit_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Audit new files of a lake folder directly (first-seen once), without listing tables."""
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        seen = read_audit(batch.sparkSession, audit_path).select("path")
+        new = batch.dropDuplicates(["path"]).join(seen, "path", "left_anti")
+        new.select("path", "length", "modified", F.lit(batch_id).cast("int").alias("first_scan")).write.mode("append").parquet(audit_path)
+
+    writer = lake_file_stream(spark, lake_root).writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
+    return writer.start()
