@@ -169,3 +169,56 @@ def test_skipped_events_match_walk(spark, tables):
     )
     cols = ["symbol", "trade_date", "i", "id", "msg_seq_num", "event_type"]
     assert Counter(tuple(r[c] for c in cols) for r in jobs.skipped_events(spark, root).collect()) == want
+
+
+def _depth(levels, n, field):
+    out = [lv[field] for lv in levels[:n]]
+    zero = 0.0 if field == 0 else 0
+    return out + [zero] * (n - len(out))
+
+
+def test_level_prices_and_quantities_match_walk(spark, tables):
+    root, _, books, _ = tables
+    by_session = {}
+    for b in books:
+        by_session.setdefault((b["symbol"], b["trade_date"]), []).append(b)
+    want_p, want_q = Counter(), Counter()
+    for (symbol, day), rows in by_session.items():
+        rows.sort(key=lambda r: (r["ts"], r["inc_code"], 0 if r["book_side"] == "bid" else 1))
+        last = {}
+        for r in rows:
+            last[r["msg_seq_num"]] = max(last.get(r["msg_seq_num"], -1), r["inc_code"])
+        cur = {"bid_p": None, "ask_p": None, "bid_q": None, "ask_q": None}
+        for r in rows:
+            lv = BF.levels(r["orders"])
+            s = r["book_side"]
+            cur[f"{s}_p"] = tuple(_depth(lv, 10, 0))
+            cur[f"{s}_q"] = tuple(_depth(lv, 10, 1))
+            if r["inc_code"] == last[r["msg_seq_num"]]:
+                k = (symbol, day, r["msg_seq_num"], r["inc_code"], s)
+                want_p[(*k, cur["bid_p"], cur["ask_p"])] += 1
+                want_q[(*k, cur["bid_q"], cur["ask_q"])] += 1
+
+    def key(r, a, b):
+        return (r["symbol"], r["trade_date"], r["msg_seq_num"], r["inc_code"], r["book_side"],
+                tuple(r[a]) if r[a] is not None else None, tuple(r[b]) if r[b] is not None else None)
+
+    assert Counter(key(r, "bid_prices", "ask_prices") for r in jobs.level_prices(spark, root).collect()) == want_p
+    assert Counter(key(r, "bid_quantities", "ask_quantities") for r in jobs.level_quantities(spark, root).collect()) == want_q
+
+
+def test_volume_summaries_match_walk(spark, tables):
+    root, trades, _, q = tables
+    sided = BF.sided_trades(trades, q)
+    want = {}
+    for t in sided:
+        k = (t["symbol"], t["trade_date"])
+        v = want.setdefault(k, [0, 0, 0, 0])
+        v[t["side"]] += t["quantity"]
+        v[3] += 1
+    got = {(r["symbol"], r["trade_date"]): [r["buy_volume"], r["sell_volume"], r["unknown_volume"], r["trades"]]
+           for r in jobs.aggressor_volume(spark, root).collect()}
+    assert got == want
+    unknown = {k: [sum(1 for t in sided if (t["symbol"], t["trade_date"]) == k and t["side"] == 2), v[3]] for k, v in want.items()}
+    got_unknown = {(r["symbol"], r["trade_date"]): [r["unknown"], r["total"]] for r in jobs.unknown_side_count(spark, root).collect()}
+    assert got_unknown == unknown
