@@ -222,3 +222,49 @@ def test_volume_summaries_match_walk(spark, tables):
     unknown = {k: [sum(1 for t in sided if (t["symbol"], t["trade_date"]) == k and t["side"] == 2), v[3]] for k, v in want.items()}
     got_unknown = {(r["symbol"], r["trade_date"]): [r["unknown"], r["total"]] for r in jobs.unknown_side_count(spark, root).collect()}
     assert got_unknown == unknown
+
+
+def test_session_summary_matches_walk(spark, tables):
+    root, trades, books, q = tables
+    inc = pq.read_table(os.path.join(root, "incrementals.parquet"))
+    events = BF.sequenced_events(inc)
+    opened = BF.open_keys(events)
+    summary = {}
+
+    def row(k):
+        return summary.setdefault(k, {"events": 0, "is_open": k in opened, "skipped": 0, "violations": 0, "trades": 0, "sided_volume": 0})
+
+    for r in events:
+        row((r["symbol"], r["trade_date"]))["events"] += 1
+    emitted = {(b["symbol"], b["trade_date"], b["inc_code"]) for b in books}
+    for r in events:
+        k = (r["symbol"], r["trade_date"])
+        if k in opened and (*k, r["i"]) not in emitted:
+            row(k)["skipped"] += 1
+    bad = set()
+    for r in q:
+        if r["ask_price"] is not None and r["bid_price"] is not None and r["ask_price"] != 0 and r["ask_price"] - r["bid_price"] <= 0:
+            bad.add(("spread", r["symbol"], r["trade_date"], r["book_side"], r["inc_code"]))
+    for b in books:
+        levels = BF.levels(b["orders"])
+        prices = [p for p, *_ in levels]
+        head = []
+        for p in prices:
+            if p == 0.0:
+                break
+            if p is not None:
+                head.append(p)
+        pairs = list(zip(head, head[1:]))
+        if any((y > x) if b["book_side"] == "bid" else (y < x) for x, y in pairs):
+            bad.add(("price_order", b["symbol"], b["trade_date"], b["book_side"], b["inc_code"]))
+        if 0.0 in prices and any(p is not None and p != 0.0 for p in prices[prices.index(0.0) + 1 :]):
+            bad.add(("hole", b["symbol"], b["trade_date"], b["book_side"], b["inc_code"]))
+    for _, symbol, day, _, _ in bad:
+        row((symbol, day))["violations"] += 1
+    for t in BF.records(trades):
+        row((t["symbol"], BF.utc_day(t["ts"])))["trades"] += 1
+    for t in BF.sided_trades(trades, q):
+        row((t["symbol"], t["trade_date"]))["sided_volume"] += t["quantity"]
+    got = {(r["symbol"], r["trade_date"]): {c: r[c] for c in ("events", "is_open", "skipped", "violations", "trades", "sided_volume")}
+           for r in jobs.session_summary(spark, root).collect()}
+    assert got == summary
