@@ -99,8 +99,45 @@ def _position(value, event_type: str, i: int) -> int:
     return pos
 
 
-def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold sorted events into book rows, carrying the book across batches."""
+# Largest number of order slots gathered before an output batch is sent, so
+# a deep book never makes one output batch (and its Python lists) huge.
+MAX_SLOTS_PER_BATCH = 1 << 20
+
+
+def _emit(rb: pa.RecordBatch, keep, offsets, fp, fq, fb, fo, fv) -> pa.RecordBatch:
+    idx = pa.array(keep, pa.int64())
+    mask = pa.array([not v for v in fv], pa.bool_())
+    values = pa.StructArray.from_arrays(
+        [
+            pa.array(fp, pa.float64()),
+            pa.array(fq, pa.int64()),
+            pa.array(fb, pa.int32()),
+            pa.array(fo, pa.int64()),
+        ],
+        fields=_ORDER_FIELDS,
+        mask=mask,
+    )
+    orders = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.RecordBatch.from_arrays(
+        [
+            rb.column("symbol").take(idx),
+            rb.column("trade_date").take(idx),
+            rb.column("book_side").take(idx),
+            rb.column("i").take(idx),
+            rb.column("ts").take(idx),
+            rb.column("msg_seq_num").take(idx),
+            rb.column("event_type").take(idx),
+            orders,
+        ],
+        names=BOOK_COLUMNS,
+    )
+
+
+def fold_batches(batches: Iterator[pa.RecordBatch], max_slots: int = MAX_SLOTS_PER_BATCH) -> Iterator[pa.RecordBatch]:
+    """Fold sorted events into book rows, carrying the book across batches.
+
+    Output batches hold at most about ``max_slots`` order slots.
+    """
     key = None
     side = _Side()
     for rb in batches:
@@ -152,31 +189,9 @@ def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fo += side.order_id
             fv += side.valid
             offsets.append(len(fv))
-        if not keep:
-            continue
-        idx = pa.array(keep, pa.int64())
-        mask = pa.array([not v for v in fv], pa.bool_())
-        values = pa.StructArray.from_arrays(
-            [
-                pa.array(fp, pa.float64()),
-                pa.array(fq, pa.int64()),
-                pa.array(fb, pa.int32()),
-                pa.array(fo, pa.int64()),
-            ],
-            fields=_ORDER_FIELDS,
-            mask=mask,
-        )
-        orders = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-        yield pa.RecordBatch.from_arrays(
-            [
-                rb.column("symbol").take(idx),
-                rb.column("trade_date").take(idx),
-                rb.column("book_side").take(idx),
-                rb.column("i").take(idx),
-                rb.column("ts").take(idx),
-                rb.column("msg_seq_num").take(idx),
-                rb.column("event_type").take(idx),
-                orders,
-            ],
-            names=BOOK_COLUMNS,
-        )
+            if len(fv) >= max_slots:
+                yield _emit(rb, keep, offsets, fp, fq, fb, fo, fv)
+                keep, offsets = [], [0]
+                fp, fq, fb, fo, fv = [], [], [], [], []
+        if keep:
+            yield _emit(rb, keep, offsets, fp, fq, fb, fo, fv)

@@ -190,3 +190,17 @@ def test_split_executions_rejoin(spark):
         (205, 17, 17, 4100.5),
     ]
     assert sum(r["quantity"] for r in out) == len(rows)
+
+
+def test_fold_splits_output_batches_without_changing_rows(feed):
+    import pyarrow as pa
+
+    from booklake.operators import bookfold
+
+    inc, snaps = feed
+    rows = RP.replay_input(EV.normalize_events(inc), snaps).toArrow()
+    batches = rows.to_batches()
+    whole = pa.Table.from_batches(list(bookfold.fold_batches(iter(batches))))
+    small = list(bookfold.fold_batches(iter(batches), max_slots=2))
+    assert len(small) > 1
+    assert pa.Table.from_batches(small).to_pylist() == whole.to_pylist()
