@@ -38,7 +38,6 @@ from booklake.plans import catalog as CA
 from booklake.plans import loads as LD
 from booklake.plans import monitoring as MO
 from booklake.session import materialize, shared_dir
-from booklake.sources import lake as LK
 from booklake.sources.tables import Sources
 
 K = ["symbol", "trade_date"]
