@@ -117,8 +117,10 @@ def ingest_book_events(
     the (symbol, trade_date) pairs. Returns this run's manifest rows.
     """
     run_id = run_id or L.new_run_id()
-    events = _restrict(sequence_events(normalize_events(incrementals)), sessions)
-    event_sessions = events.select(*K).distinct()
+    typed = _restrict(normalize_events(incrementals), sessions)
+    events = sequence_events(typed)
+    # Sessions and row counts come from the typed rows: numbering changes neither.
+    event_sessions = typed.select(*K).distinct()
     snaps = snapshots.withColumn("trade_date", utc_date(F.col("ts")))
     snaps = snaps.withColumn("price", F.when(F.isnan("price"), F.lit(None).cast("double")).otherwise(F.col("price")))
     snaps = snaps.join(event_sessions, K, "left_semi")
@@ -133,7 +135,7 @@ def ingest_book_events(
         L.SESSION_PARTITIONS,
         ["msg_seq_num", "position"],
     )
-    counts = _session_counts(events, "events", TT.INCREMENTAL)
+    counts = _session_counts(typed, "events", TT.INCREMENTAL)
     snap_counts = _session_counts(snaps, "events", TT.SNAPSHOT)
     # A session with events but no snapshot rows still has its (empty) snapshot stored.
     snap_counts = (
