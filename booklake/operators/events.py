@@ -196,7 +196,7 @@ def prepared_events(incrementals: DataFrame) -> DataFrame:
     return sequence_events(normalize_events(incrementals))
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- SQL statements of the results ------------------------------------------
 #
 # DuckDB statements over the source tables stating what the operators above
 # return; tests compare the two on whole tables.

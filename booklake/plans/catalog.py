@@ -478,7 +478,7 @@ def active_contracts(mirror: DataFrame, roots: Iterable[str] = ("DOL", "WDO")) -
     return out.select("trade_date", "root", F.concat("root", "maturity").alias("symbol"))
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- SQL statements of the results ------------------------------------------
 #
 # DuckDB statements over the source tables (views named like the tables) that
 # state what the jobs above return. Tests run them on the same tables and

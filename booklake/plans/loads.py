@@ -521,7 +521,7 @@ def read_account_data(spark: SparkSession, root: str, days=None, processed: bool
     return df
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- SQL statements of the results ------------------------------------------
 #
 # DuckDB statements over the source tables stating what the load jobs store
 # (and read back) in their regular whole-table runs; tests compare the two.
