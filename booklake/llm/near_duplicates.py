@@ -47,14 +47,14 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every whole text as a signed 64-bit number."""
+    """(doc_id, fp): the fingerprint of every whole text with a doc_id, as a signed 64-bit number."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([simhash(t, shingle_words) for t in batch.text], np.uint64)
             yield pd.DataFrame({"doc_id": batch.doc_id, "fp": values.view(np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fp long")
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(run, "doc_id long, fp long")
 
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,7 +119,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
     component_id is the smallest doc_id reachable over links of at most two
     differing bits, the document itself included. NULL and empty texts have
-    fingerprint 0 and are linked like any other. Equal fingerprints count as
+    fingerprint 0 and are linked like any other; rows without a doc_id take no
+    part. Equal fingerprints count as
     one node, so copies are never paired with each other. Repeated rows give
     repeated rows; an empty table gives an empty result.
     """

@@ -15,6 +15,8 @@ import numpy as np
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Lower-case ASCII letters, and a space for every ASCII character that is no letter or digit.
+PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() or c == 10 else 32 for c in range(256))
 
 
 @dataclass
