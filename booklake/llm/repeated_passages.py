@@ -17,6 +17,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,15 +207,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     marked = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts travel compressed to where their marks are."""
+        small = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = [small.compress((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc"), pa.array(packed, pa.binary())], ["doc_id", "doc", "packed"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = zstandard.ZstdDecompressor()
         for batch in batches:
-            size = max(1, min(batch.num_rows, batch.num_rows * BLOCK_CHARS // max(batch.nbytes, 1)))
+            size = max(1, min(batch.num_rows, batch.num_rows * BLOCK_CHARS // max(4 * batch.nbytes, 1)))
             for at in range(0, batch.num_rows, size):
                 part = batch.slice(at, size)
                 out: tuple[list, list, list] = ([], [], [])
                 empty = np.empty(0, np.int64)
-                for text, masks, runs in zip(part.column("text"), part.column("masks"), part.column("runs")):
-                    words = (text.as_py() or "").encode("utf-8", "replace").split()
+                for packed, masks, runs in zip(part.column("packed"), part.column("masks"), part.column("runs")):
+                    words = whole.decompress(packed.as_py()).split()
                     gone = 0
                     if masks.is_valid:
                         lost = covered(len(words), *(x.values.to_numpy() if len(x) else empty for x in (masks, runs)), window)
@@ -224,5 +233,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                     out[2].append(b" ".join(compress(words, ~lost) if gone else words).decode("utf-8", "replace"))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    joined = marked.join(repeated_windows(marked, window), "doc", "left").select("doc_id", "text", "masks", "runs")
+    texts = marked.mapInArrow(pack, "doc_id long, doc long, packed binary")
+    joined = texts.join(repeated_windows(marked, window), "doc", "left").select("doc_id", "packed", "masks", "runs")
     return joined.mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
