@@ -25,7 +25,7 @@ from booklake.llm.words import MULTIPLIER, blocks, mixed, powers, span_hashes, s
 
 WINDOW_WORDS = 35
 ROUNDS = 3
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 2**64))
 NONE = np.uint64(2**64 - 1)
 
