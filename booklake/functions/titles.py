@@ -44,7 +44,7 @@ ORDER_BOOK_FIELDS = ("price", "quantity", "broker", "inc_code", "order_id")
 LEVEL_BOOK_FIELDS = ("price", "quantity", "broker", "level_len")
 BOOK_SIDES = ("bid", "ask")
 
-_DATE = r"([0-9]+-[0-9]+-[0-9]+)"
+_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _SHAPES = [
     (MIRROR, rf"^{_DATE}$", None, None, None, 1),
     (MIRROR_PROCESSED, rf"^{_DATE}_processed$", None, None, None, 1),

@@ -85,9 +85,9 @@ class _Side:
     def load(self, snap):
         self.clear()
         for row in snap or ():
-            pos = row["position"]
-            if pos is None or pos < 1:
-                continue
+            pos = 1 if row["position"] is None else row["position"]
+            if pos < 1:
+                raise ReplayError(f"snapshot order at position {pos}")
             self.put(pos - 1, (row["price"], row["quantity"], row["broker"], row["order_id"]))
         self.trim()
 

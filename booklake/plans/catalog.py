@@ -487,7 +487,7 @@ def active_contracts(mirror: DataFrame, roots: Iterable[str] = ("DOL", "WDO")) -
 
 def _parsed_sql(table: str, name_col: str, extra: str) -> str:
     """SQL of parsed names: kind, symbol, field, side and trade_date of ``name_col``."""
-    d = "([0-9]+-[0-9]+-[0-9]+)"
+    d = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
     return f"""
     SELECT {extra}, kind, symbol, field, side,
            CASE WHEN regexp_full_match(dtext, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')

@@ -82,7 +82,8 @@ class Market:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return QU.quotes(self.level_book)
+        # quotes use the top level only
+        return QU.quotes(LV.build_level_book(self.order_book, 1))
 
     @cached_property
     def eligible(self) -> DataFrame:

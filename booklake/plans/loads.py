@@ -67,6 +67,9 @@ LAKE_ORDER_BOOK = T.StructType(
 )
 LAKE_LEVEL_BOOK = T.StructType([*LAKE_ORDER_BOOK.fields[:-1], T.StructField("levels", T.ArrayType(LEVEL))])
 
+# The last day that nanoseconds since 1970 in a 64-bit number reach.
+LAST_DAY = dt.date(2262, 4, 11)
+
 LAKE_SCHEMAS = {
     "events": LAKE_EVENTS,
     "snapshots": LAKE_SNAPSHOTS,
@@ -80,7 +83,21 @@ LAKE_SCHEMAS = {
 
 
 def read_stored(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """A lake dataset with its declared schema, or an empty one if nothing is stored."""
+    """A lake dataset with its declared schema, or an empty one if nothing is stored.
+
+    A run that leaves a session without snapshots or books cannot overwrite
+    the session's files, so sessions whose newest manifest row counts 0 are
+    left out.
+    """
+    rows = _files(spark, root, dataset)
+    if dataset not in ("snapshots", "order_book", "level_book"):
+        return rows
+    of_dataset = (F.col("dataset") == L.MANIFEST_DATASET.get(dataset, dataset)) & (F.col("kind") == L.KIND_OF_DATASET[dataset])
+    emptied = L.read_manifest(spark, root).where(of_dataset & (F.col("rows") == 0))
+    return rows.join(emptied.select(*K), K, "left_anti").select(*rows.columns)
+
+
+def _files(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     schema = LAKE_SCHEMAS[dataset]
     try:
         return L.read_lake(spark, root, dataset, schema)
@@ -246,10 +263,15 @@ def build_order_books(
         ).drop("trade_date")
     book = build_order_book(events, snapshots)
     L.write_partitions(book, L.dataset_path(root, "order_book"), L.SESSION_PARTITIONS, ["book_side", "inc_code"], redistribute=False)
-    stored = read_stored(spark, root, "order_book")
-    replayed = events.withColumn("trade_date", utc_date(F.col("ts"))).select(*K).distinct()
-    written = stored.join(replayed, K, "left_semi")
-    L.record_manifest(spark, root, _session_counts(written, "order_book", TT.BOOK), run_id)
+    is_open = F.max(F.coalesce(F.col("status") == "OPEN", F.lit(False)))
+    replayed = events.withColumn("trade_date", utc_date(F.col("ts"))).groupBy(*K).agg(is_open.alias("open"))
+    files = _files(spark, root, "order_book")
+    written = files.join(replayed.where("open"), K, "left_semi").select(*files.columns)
+    # a session that is no longer open keeps its old files, but counts 0 rows from now on
+    counts = replayed.select(*K).join(written.groupBy(*K).agg(F.count(F.lit(1)).alias("rows")), K, "left").select(
+        F.lit("order_book").alias("dataset"), F.lit(TT.BOOK).alias("kind"), *K, F.coalesce("rows", F.lit(0)).alias("rows")
+    )
+    L.record_manifest(spark, root, counts, run_id)
     return written
 
 
@@ -260,7 +282,7 @@ def build_level_books(
     run_id = run_id or L.new_run_id()
     levels = build_level_book(order_books, max_levels)
     L.write_partitions(levels, L.dataset_path(root, "level_book"), L.SESSION_PARTITIONS, ["book_side", "inc_code"], redistribute=False)
-    stored = read_stored(spark, root, "level_book").join(order_books.select(*K).distinct(), K, "left_semi")
+    stored = _files(spark, root, "level_book").join(order_books.select(*K).distinct(), K, "left_semi")
     L.record_manifest(spark, root, _session_counts(stored, "level_book", TT.BOOK), run_id)
     return stored
 
@@ -283,7 +305,10 @@ def build_books(
     run_id = run_id or L.new_run_id()
     order_books = build_order_books(spark, incrementals, snapshots, root, sessions, run_id)
     build_level_books(spark, order_books, root, max_levels, run_id)
-    return L.read_manifest(spark, root, run_id)
+    run = L.read_manifest(spark, root, run_id)
+    emptied = run.where((F.col("dataset") == "order_book") & (F.col("rows") == 0))
+    L.record_manifest(spark, root, emptied.withColumn("dataset", F.lit("level_book")), run_id)
+    return L.read_manifest(spark, root, run_id).where("rows > 0")
 
 
 def backfill_books(
@@ -394,7 +419,7 @@ def backfill_missing(
     if dataset == "mirror":
         gaps = C.missing_mirror(catalog, listing, start, end, manifest=manifest)
         lo = to_date(start) if start is not None else dt.date(1970, 1, 1)
-        hi = to_date(end) + dt.timedelta(days=1) if end is not None else dt.date(9999, 12, 31)
+        hi = to_date(end) + dt.timedelta(days=1) if end is not None else LAST_DAY
         written = ingest_mirror(spark, mirror, root, lo, hi, days=gaps)
         return written.select(F.lit("mirror").alias("dataset"), "symbol", "trade_date", "rows")
     raise ValueError(f"unknown dataset {dataset!r}")
@@ -440,7 +465,6 @@ def write_catalog(catalog: DataFrame, path: str, sep: str = ",") -> None:
     """
     (
         catalog.select("title", "catalog")
-        .repartition("catalog")
         .write.mode("overwrite")
         .partitionBy("catalog")
         .option("header", True)
@@ -463,7 +487,7 @@ def read_catalog(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
-        .select("catalog", "title")
+        .select("catalog", F.coalesce("title", F.lit("")).alias("title"))  # CSV reads an empty text as NULL
     )
 
 

@@ -97,7 +97,7 @@ def record_manifest(spark: SparkSession, root: str, counts: DataFrame, run_id: s
         F.lit(run_id).alias("run_id"),
         F.lit(now).cast("timestamp").alias("written_at"),
     )
-    rows.coalesce(1).write.mode("append").parquet(dataset_path(root, "manifest"))
+    rows.repartition(1).write.mode("append").parquet(dataset_path(root, "manifest"))
 
 
 def read_manifest(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -124,8 +124,12 @@ def read_lake(spark: SparkSession, root: str, dataset: str, schema: T.StructType
 
 
 def stored_sessions(manifest: DataFrame) -> DataFrame:
-    """Manifest rows in the shape of parsed lake files: dataset, kind, symbol, trade_date."""
-    return manifest.select("dataset", "kind", "symbol", "trade_date")
+    """Manifest rows in the shape of parsed lake files: dataset, kind, symbol, trade_date.
+
+    Sessions whose last run left no rows do not count, except for snapshots,
+    which may be empty.
+    """
+    return manifest.where((F.col("rows") > 0) | (F.col("kind") == TT.SNAPSHOT)).select("dataset", "kind", "symbol", "trade_date")
 
 
 KIND_OF_DATASET = {
@@ -136,7 +140,6 @@ KIND_OF_DATASET = {
     "mirror_processed": TT.MIRROR_PROCESSED,
     "order_book": TT.BOOK,
     "level_book": TT.BOOK,
-    "dropcopy_trades": "dropcopy",
 }
 
 # The manifest files snapshots under the events dataset, as the catalog does.

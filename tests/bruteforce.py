@@ -92,9 +92,8 @@ def replay(inc: pd.DataFrame, snaps: pd.DataFrame) -> list[dict]:
                         mine = sorted([s for s in rows if s["side"] == code], key=lambda s: (s["position"], s["msg_seq_num"]))
                         book = []
                         for s in mine:
-                            p = s["position"]
-                            if p is None or p < 1:
-                                continue
+                            p = 1 if s["position"] is None else s["position"]
+                            assert p >= 1
                             while len(book) < p:
                                 book.append(None)
                             book[p - 1] = (s["price"], s["quantity"], s["broker"], s["order_id"])

@@ -71,3 +71,35 @@ def test_catalog_csv_round_trip_keeps_spaces_and_case(spark, scratch):
     path = os.path.join(scratch, "catalog")
     LD.write_catalog(cat, path)
     assert _rows(LD.read_catalog(spark, path)) == sorted(rows)
+
+
+def test_rerun_without_snapshots_or_open_state_reads_back_nothing_old(spark, src, scratch):
+    reset = src.snapshots.select("symbol", F.to_date("ts").alias("d")).distinct()
+    one = src.incrementals.where("status = 'OPEN'").select("symbol", F.to_date("ts").alias("d")).join(reset, ["symbol", "d"]).orderBy("symbol", "d").first()
+    of = lambda df: df.where((F.col("symbol") == one.symbol) & (F.to_date("ts") == F.lit(one.d)))
+    events, snaps = of(src.incrementals), of(src.snapshots)
+    stored = ("snapshots", "order_book", "level_book")
+    counts = lambda: [LD.read_stored(spark, scratch, d).count() for d in stored]
+    LD.ingest_book_events(spark, events, snaps, scratch)
+    LD.build_books(spark, events, snaps, scratch)
+    before = counts()
+    assert all(before)
+    closed = events.withColumn("status", F.lit("CLOSED"))
+    LD.ingest_book_events(spark, closed, snaps.limit(0), scratch)
+    assert LD.build_books(spark, closed, snaps, scratch).count() == 0
+    assert counts() == [0, 0, 0]
+    LD.ingest_book_events(spark, events, snaps, scratch)
+    LD.build_books(spark, events, snaps, scratch)
+    assert counts() == before
+
+
+def test_mirror_backfill_takes_open_bounds(spark, src, scratch):
+    args = (spark, src.incrementals, src.snapshots, src.trades, src.mirror, src.catalog_titles, src.lake_files, scratch, "mirror")
+    assert LD.backfill_missing(*args).count() == LD.L.read_manifest(spark, scratch).count()
+
+
+def test_empty_titles_survive_and_short_dates_have_no_kind(spark, scratch):
+    titles = spark.createDataFrame([("", "events"), ("DOLH25-incremental-2025-3-7", "events"), ("DOLH25-2025-03-07", "trades")], "title string, catalog string")
+    LD.write_catalog(titles, scratch + "/c")
+    assert _rows(LD.read_catalog(spark, scratch + "/c")) == _rows(titles.select("catalog", "title"))
+    assert {r.title: r.kind for r in CA.parse_titles(titles).collect()} == {"": None, "DOLH25-incremental-2025-3-7": None, "DOLH25-2025-03-07": "trades"}
