@@ -21,7 +21,8 @@ def levels_expr(orders: str = "orders", max_levels: int | None = 100) -> Column:
     A level is a maximal run of adjacent slots with equal non-NULL price; a
     run of holes is one level (0.0, 0, 0, 0); an order with NULL price is a
     level of its own with level_len 1. A level has the run's price, summed
-    quantity and first broker; level_len counts the slots of that price in
+    quantity (NULL only if all its quantities are) and first broker;
+    level_len counts the slots of that price in
     the whole row. Only the first ``max_levels`` levels are built; truncation
     counts levels, not slots.
     """
@@ -40,8 +41,8 @@ def levels_expr(orders: str = "orders", max_levels: int | None = 100) -> Column:
         "'broker', CAST(0 AS INT), 'level_len', CAST(0 AS INT)) "
         "ELSE named_struct("
         f"'price', get({o}, s).price, "
-        f"'quantity', aggregate(slice({o}, s + 1, {run_end} - s), CAST(0 AS BIGINT), "
-        "(acc, x) -> acc + coalesce(x.quantity, CAST(0 AS BIGINT))), "
+        f"'quantity', aggregate(slice({o}, s + 1, {run_end} - s), CAST(NULL AS BIGINT), "
+        "(acc, x) -> coalesce(acc + x.quantity, acc, x.quantity)), "
         f"'broker', get({o}, s).broker, "
         f"'level_len', CASE WHEN get({o}, s).price IS NULL THEN 1 ELSE "
         "CAST(size(_sorted) + 2 - array_position(_sorted, get({o}, s).price) "

@@ -116,6 +116,16 @@ def level_quantities(level_book: DataFrame, n: int = 10) -> DataFrame:
     return ends.select(*K, "msg_seq_num", "inc_code", "book_side", "bid_quantities", "ask_quantities")
 
 
+def level_depth(level_book: DataFrame, n: int = 10) -> DataFrame:
+    """Top-``n`` prices and quantities of both sides at every message end, zero-padded."""
+    depth = {
+        f"{side}_{name}": _on_side(side, of("levels", n))
+        for name, of in (("prices", depth_prices), ("quantities", depth_quantities))
+        for side in ("bid", "ask")
+    }
+    return carry_forward_to_message_ends(level_book, depth).select(*K, "msg_seq_num", "inc_code", "book_side", *depth)
+
+
 def message_ends(order_book: DataFrame) -> DataFrame:
     """Book rows of the last applied event of each message, on either side."""
     last_event = F.max("inc_code").over(Window.partitionBy(*K, "msg_seq_num"))

@@ -204,6 +204,45 @@ def aggressor_volume(sided: DataFrame) -> DataFrame:
     )
 
 
+def trade_bars(sided: DataFrame, seconds: int = 60) -> DataFrame:
+    """Prices and aggressor volume per symbol and bar of ``seconds``, counted from midnight UTC.
+
+    The first and the last price go by (ts, trade_id). ``vwap`` is NULL if no
+    quantity was traded. Bars without a trade are left out.
+    """
+    second = F.unix_seconds("ts")
+    bar = F.timestamp_seconds(second - F.pmod(F.pmod(second, F.lit(86400)), F.lit(int(seconds))))
+    moment = F.struct("ts", "trade_id")
+
+    def vol(when=F.lit(True)):
+        return F.coalesce(F.sum(F.when(when, F.col("quantity"))), F.lit(0)).cast("long")
+
+    return sided.groupBy("symbol", bar.alias("bar_start")).agg(
+        F.min_by("price", moment).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", moment).alias("close"),
+        F.try_divide(F.sum(F.col("price") * F.col("quantity")), F.sum("quantity")).alias("vwap"),
+        vol().alias("volume"),
+        vol(F.col("side") == BUY).alias("buy_volume"),
+        vol(F.col("side") == SELL).alias("sell_volume"),
+        F.count(F.lit(1)).alias("trades"),
+    )
+
+
+def broker_flow(sided: DataFrame) -> DataFrame:
+    """What each broker bought, sold and initiated per session; both sides of a trade count."""
+    nothing = F.lit(0).cast("long")
+
+    def leg(broker: str, bought, sold, aggressor: int):
+        initiated = F.when(F.col("side") == aggressor, F.col("quantity")).otherwise(nothing)
+        return F.struct(F.col(broker).alias("broker"), bought.alias("bought"), sold.alias("sold"), initiated.alias("initiated"))
+
+    legs = F.array(leg("buyer", F.col("quantity"), nothing, BUY), leg("seller", nothing, F.col("quantity"), SELL))
+    flow = sided.select(*K, F.inline(legs)).groupBy(*K, "broker").agg(*(F.sum(c).alias(c) for c in ("bought", "sold", "initiated")))
+    return flow.select(*K, "broker", "bought", "sold", (F.col("bought") - F.col("sold")).alias("net"), "initiated")
+
+
 def unknown_side_count(sided: DataFrame) -> DataFrame:
     """Trades whose aggressor could not be determined, per session, with the total."""
     return sided.groupBy(*K).agg(

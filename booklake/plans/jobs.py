@@ -19,13 +19,14 @@ runs over whole tables.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booklake.functions import titles as TT
-from booklake.functions.timecols import utc_date
+from booklake.functions.timecols import to_date, utc_date
 from booklake.operators import events as EV
 from booklake.operators import levels as LV
 from booklake.operators import quality as QA
@@ -38,6 +39,7 @@ from booklake.plans import catalog as CA
 from booklake.plans import loads as LD
 from booklake.plans import monitoring as MO
 from booklake.session import materialize, shared_dir
+from booklake.sources import flat as FL
 from booklake.sources.tables import Sources
 
 K = ["symbol", "trade_date"]
@@ -52,17 +54,50 @@ FEED_END = "2025-04-02"
 ALL_DAYS = (dt.date(1970, 1, 1), dt.date(2262, 4, 11))
 
 
+def _midnight(day) -> dt.datetime:
+    return dt.datetime.combine(to_date(day), dt.time(), tzinfo=dt.timezone.utc)
+
+
 class Market:
-    """Lazily derived market tables of one source folder, shared within a job."""
+    """Lazily derived market tables of one source folder, shared within a job.
+
+    ``symbols`` (exact), ``roots`` (how symbols begin), ``start`` and ``end``
+    (inclusive UTC dates) choose sessions. The source tables are filtered, so
+    nothing is replayed for other sessions.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, symbols=None, start=None, end=None, roots=None):
         self.spark = spark
         self.root = root
         self.src = Sources(spark, root)
+        self.chosen = []
+        if symbols is not None:
+            self.chosen.append(F.col("symbol").isin(list(symbols)))
+        if roots is not None:
+            self.chosen.append(reduce(or_, (F.col("symbol").startswith(r) for r in roots), F.lit(False)))
+        if start is not None:
+            self.chosen.append(F.col("ts") >= F.lit(_midnight(start)))
+        if end is not None:
+            self.chosen.append(F.col("ts") < F.lit(_midnight(end) + dt.timedelta(days=1)))
+
+    def _sessions(self, table: DataFrame) -> DataFrame:
+        return reduce(DataFrame.where, self.chosen, table)
+
+    @cached_property
+    def incrementals(self) -> DataFrame:
+        return self._sessions(self.src.incrementals)
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return self._sessions(self.src.snapshots)
+
+    @cached_property
+    def trades(self) -> DataFrame:
+        return self._sessions(self.src.trades)
 
     @cached_property
     def events(self) -> DataFrame:
-        return EV.normalize_events(self.src.incrementals)
+        return EV.normalize_events(self.incrementals)
 
     @cached_property
     def sequenced(self) -> DataFrame:
@@ -74,7 +109,7 @@ class Market:
 
     @cached_property
     def order_book(self) -> DataFrame:
-        return RP.build_order_book(self.src.incrementals, self.src.snapshots)
+        return RP.build_order_book(self.incrementals, self.snapshots)
 
     @cached_property
     def level_book(self) -> DataFrame:
@@ -87,10 +122,10 @@ class Market:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return TR.eligible_trades(self.src.trades)
+        return TR.eligible_trades(self.trades)
 
     def sided(self, strict: bool = False) -> DataFrame:
-        return TR.sided_trades(self.src.trades, self.quotes, strict=strict)
+        return TR.sided_trades(self.trades, self.quotes, strict=strict)
 
     def materialized(self) -> "Market":
         """Cut the lineage after the replay when several outputs reuse the books.
@@ -193,9 +228,9 @@ def project_depth(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 # --- quotes and depth -------------------------------------------------------
 
 
-def quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Best bid and ask at the end of each message of every open session."""
-    return Market(spark, root).quotes
+def quotes(spark: SparkSession, root: str, **sessions) -> DataFrame:
+    """Best bid and ask at the end of each message of every open session, or of those chosen."""
+    return Market(spark, root, **sessions).quotes
 
 
 def level_prices(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -208,6 +243,14 @@ def level_quantities(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return QU.level_quantities(Market(spark, root).level_book, n)
 
 
+def stored_depth(spark: SparkSession, root: str, n: int = 10, symbols=None, start=None, end=None) -> DataFrame:
+    """Store both books, then read the top ``n`` levels of the chosen sessions from the stored level books."""
+    s = Sources(spark, root)
+    lake = shared_dir(spark, "lake")
+    LD.build_books(spark, s.incrementals, s.snapshots, lake)
+    return LD.stored_depth(spark, lake, n, symbols, start, end)
+
+
 def previous_quote(spark: SparkSession, root: str) -> DataFrame:
     """Each message's first quote row paired with the previous message's."""
     return QU.previous_quote(Market(spark, root).quotes)
@@ -228,9 +271,19 @@ def trades_asof_quotes(spark: SparkSession, root: str, strict: bool = False) ->
     return out.select(*K, "trade_id", "msg_seq_num", "price", "bid", "ask")
 
 
-def sided_trades(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def sided_trades(spark: SparkSession, root: str, strict: bool = False, **sessions) -> DataFrame:
     """Aggressor side of every eligible trade: 0 buy, 1 sell, 2 unknown."""
-    return Market(spark, root).sided(strict)
+    return Market(spark, root, **sessions).sided(strict)
+
+
+def trade_bars(spark: SparkSession, root: str, seconds: int = 60, **sessions) -> DataFrame:
+    """Price and aggressor-volume bars per symbol and minute."""
+    return TR.trade_bars(Market(spark, root, **sessions).sided(), seconds)
+
+
+def broker_flow(spark: SparkSession, root: str, **sessions) -> DataFrame:
+    """What each broker bought, sold and initiated per symbol and day."""
+    return TR.broker_flow(Market(spark, root, **sessions).sided())
 
 
 def trades_per_message(spark: SparkSession, root: str) -> DataFrame:
@@ -244,9 +297,9 @@ def link_fragments(spark: SparkSession, root: str, packet: int = 17) -> DataFram
     return linked.select(*K, "msg_seq_num", "continues", "chain_end")
 
 
-def aggregated_trades(spark: SparkSession, root: str, packet: int = 17) -> DataFrame:
+def aggregated_trades(spark: SparkSession, root: str, packet: int = 17, **sessions) -> DataFrame:
     """Executions split over feed messages rejoined into one row per chain."""
-    return TR.aggregated_trades(Market(spark, root).sided(), packet)
+    return TR.aggregated_trades(Market(spark, root, **sessions).sided(), packet)
 
 
 def aggressor_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +355,7 @@ def book_tape(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_tape(spark: SparkSession, root: str, roots=("DOL", "WDO")) -> DataFrame:
     """Paired futures of one maturity interleaved by message with both legs' best levels."""
-    m = Market(spark, root)
+    m = Market(spark, root, roots=roots)
     return TP.pair_tape(TP.book_tape(m.level_book, m.sequenced), roots)
 
 
@@ -539,6 +592,11 @@ def read_dataset(spark: SparkSession, root: str, dataset: str = "trades", symbol
     return out
 
 
+def read_flat_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Books of the one-file-per-field layout as rows with arrays of orders and levels."""
+    return FL.read_flat_layout(Sources(spark, root).wide_books)
+
+
 def read_account_data(spark: SparkSession, root: str, days=None, processed: bool = False) -> DataFrame:
     """Store the raw mirror, then read the chosen days back in the chosen form (all days by default)."""
     lake = shared_dir(spark, "lake")

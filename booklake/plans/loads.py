@@ -20,6 +20,7 @@ from booklake.functions import titles as TT
 from booklake.functions.timecols import nanos_to_timestamp, to_date, utc_date
 from booklake.operators.events import normalize_events, sequence_events
 from booklake.operators.levels import build_level_book
+from booklake.operators.quotes import level_depth
 from booklake.operators.replay import build_order_book
 from booklake.plans import catalog as C
 from booklake.sources import lake as L
@@ -531,6 +532,20 @@ def read_sessions(spark: SparkSession, root: str, dataset: str, symbols=None, da
     return df
 
 
+def stored_depth(spark: SparkSession, root: str, n: int = 10, symbols=None, start=None, end=None) -> DataFrame:
+    """Top-``n`` prices and quantities of both sides at every message end, from stored level books alone.
+
+    ``symbols`` are exact, ``start`` and ``end`` inclusive dates; only the
+    folders of those sessions are read.
+    """
+    books = read_sessions(spark, root, "level_book", symbols)
+    if start is not None:
+        books = books.where(F.col("trade_date") >= F.lit(to_date(start)))
+    if end is not None:
+        books = books.where(F.col("trade_date") <= F.lit(to_date(end)))
+    return level_depth(books, n)
+
+
 def read_account_data(spark: SparkSession, root: str, days=None, processed: bool = False) -> DataFrame:
     """Stored account mirror rows of the given UTC days (all when None), raw or processed.
 

@@ -1,91 +1,108 @@
-"""Reader for books stored in the name-keyed, one-field-per-file wide layout.
-
-In that layout every session side of a book is split into one file per
-field, named ``SYMBOL-FIELD-SIDE-DATE.parquet``; row r of every file belongs
-to the r-th book row and column k (named ``"0"``, ``"1"``, ...) to slot k,
-with 0 marking an empty slot. The reader loads all files of a folder at once,
-takes symbol, field, side and date from the file name and the row from the
-file's row index, and regroups the fields of each (session, side, row) into
-one array-valued book row, as the replay writes them.
-
-All files are read in one scan with merged schemas (narrow files get NULL
-slots); the regrouping is one aggregation keyed by (session, side, row), so
-the work spreads over the cluster by session and row.
+"""Reader for books stored as wide tables with one file per field.
+
+In that layout every session side of a book has a file for each field, named
+``order_book/YYYY-MM/SYMBOL-FIELD-SIDE-DATE.parquet`` or the same under
+``level_book``. Row r of every file belongs to the r-th book row, and its
+columns ``bid_0``, ``bid_1``, ... or ``ask_0``, ... are the slots from the top
+down. An ``inc_code`` file has the single column ``0``. All values are
+floating-point numbers, and 0 stands for an empty slot.
+
+The fields of each (session, side, row) are brought together in one
+aggregation, so the work spreads over the cluster by row, not by file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from booklake.functions.titles import LEVEL_BOOK_FIELDS, ORDER_BOOK_FIELDS, parse_title
+from booklake.functions.titles import BOOK, BOOK_SIDES, LEVEL_BOOK_FIELDS, ORDER_BOOK_FIELDS, dataset_of_path, parse_title
 from booklake.sources.schemas import LEVEL, ORDER
 
-_KEYS = ["symbol", "trade_date", "book_side", "row"]
+FIELDS = {"order_book": ORDER_BOOK_FIELDS, "level_book": LEVEL_BOOK_FIELDS}
 
 
-def _slot_columns(df: DataFrame) -> list[str]:
-    return sorted((c for c in df.columns if c.isdigit()), key=int)
+def _file_name(path: Column) -> Column:
+    return F.element_at(F.split(path, "/"), -1)
 
 
 def read_wide_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every wide file under ``folder``: parsed name, row index and the slot values as an array."""
+    """(path, row, ts, cells) of every wide file under ``folder``, read in one scan.
+
+    ``cells`` are a row's columns in slot order. Files narrower than others
+    give NULL cells behind their last column.
+    """
     raw = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder)
-    slots = _slot_columns(raw)
-    name = parse_title(F.col("_metadata.file_name"))
-    values = F.array(*[F.col(f"`{c}`").cast("double") for c in slots]) if slots else F.array().cast("array<double>")
-    return raw.select(
-        name["symbol"].alias("symbol"),
-        name["trade_date"].alias("trade_date"),
-        name["side"].alias("book_side"),
-        name["field"].alias("field"),
-        F.col("_metadata.row_index").alias("row"),
-        values.alias("values"),
-    ).where(F.col("field").isNotNull() & F.col("trade_date").isNotNull())
 
+    def cells(pattern: str) -> Column:
+        found = sorted((c for c in raw.columns if re.fullmatch(pattern, c)), key=lambda c: int(c.split("_")[-1]))
+        return F.array(*(F.col(f"`{c}`").cast("double") for c in found)).cast("array<double>")
 
-def _trimmed(slots: F.Column) -> F.Column:
-    """Drop trailing NULL slots."""
-    last = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(F.size(slots) - 1, F.lit(0))),
-        F.lit(0),
-        lambda acc, k: F.when(F.get(slots, k).isNotNull(), k + 1).otherwise(acc),
+    path = F.col("_metadata.file_path")
+    name = parse_title(_file_name(path))
+    sides = [F.when(name["side"] == side, cells(f"{side}_[0-9]+")) for side in BOOK_SIDES]
+    index = [F.col(c).cast("timestamp") for c in raw.columns if c.startswith("__index_level_")]
+    return raw.select(
+        path.alias("path"),
+        F.col("_metadata.row_index").alias("row"),
+        F.coalesce(*index, F.lit(None).cast("timestamp")).alias("ts"),
+        F.when(name["field"] == "inc_code", cells("0")).otherwise(F.coalesce(*sides)).alias("cells"),
     )
-    return F.when(F.size(slots) == 0, slots).otherwise(F.slice(slots, 1, last))
 
 
-def read_flat_layout(spark: SparkSession, folder: str, book: str = "order_book") -> DataFrame:
-    """Books of a wide-layout folder as rows of (session, side, row, inc_code, array of slots).
+def _slots(book: str, kind, empty: Column) -> Column:
+    """The slots of a book as structs of ``kind``; empty ones are ``empty``, and left out at the end.
 
-    ``book`` is 'order_book' (fields price, quantity, broker, inc_code,
-    order_id) or 'level_book' (price, quantity, broker, level_len). A slot
-    whose price is 0 is empty (NULL); trailing empty slots are trimmed.
+    A slot is empty if its price is 0, or if its price is NULL and its other
+    fields are too or are 0. Without any file of the book the result is NULL.
     """
-    if book not in ("order_book", "level_book"):
-        raise ValueError(f"unknown book {book!r}")
-    fields = ORDER_BOOK_FIELDS if book == "order_book" else LEVEL_BOOK_FIELDS
-    wide = read_wide_files(spark, folder).where(F.col("field").isin(*fields))
-    grouped = wide.groupBy(*_KEYS).agg(
-        *[F.first(F.when(F.col("field") == f, F.col("values")), ignorenulls=True).alias(f) for f in fields]
+    fields = kind.fieldNames()
+    held = {f: F.col(f"{book}_{f}") for f in fields}
+    zipped = F.arrays_zip(*(F.col(f"_{book}_{f}") for f in fields))
+    value = lambda x, f: x[f"_{book}_{f}"]
+
+    def is_empty(x: Column) -> Column:
+        others = [F.coalesce(value(x, f), F.lit(0.0)) == 0 for f in ("quantity", "broker")]
+        return F.when(value(x, "price").isNotNull(), value(x, "price") == 0).otherwise(others[0] & others[1])
+
+    last = F.array_max(F.transform(zipped, lambda x, i: F.when(~is_empty(x), i + 1)))
+    slot = lambda x: F.when(is_empty(x), empty).otherwise(
+        F.struct(*(value(x, f).cast(kind[f].dataType).alias(f) for f in fields))
     )
-    width = F.size(F.col("price"))
-    target, name, last_field, last_type = (
-        (ORDER, "orders", "order_id", "long") if book == "order_book" else (LEVEL, "levels", "level_len", "int")
+    return F.when(F.coalesce(*held.values()).isNotNull(), F.slice(F.transform(zipped, slot), 1, F.coalesce(last, F.lit(0)))).cast(
+        f"array<{kind.simpleString()}>"
     )
 
-    def slot(k):
-        price = F.get(F.col("price"), k)
-        return F.when(
-            F.coalesce(price, F.lit(0.0)) != 0.0,
-            F.struct(
-                price.alias("price"),
-                F.get(F.col("quantity"), k).cast("long").alias("quantity"),
-                F.get(F.col("broker"), k).cast("int").alias("broker"),
-                F.get(F.col(last_field), k).cast(last_type).alias(last_field),
-            ),
-        )
-
-    slots = F.transform(F.sequence(F.lit(0), F.greatest(width - 1, F.lit(0))), slot)
-    slots = F.when(width > 0, slots).otherwise(F.array().cast(F.ArrayType(target)))
-    extra = [F.get(F.col("inc_code"), 0).cast("long").alias("inc_code")] if book == "order_book" else []
-    return grouped.select(*_KEYS, *extra, _trimmed(slots).cast(F.ArrayType(target)).alias(name))
+
+def read_flat_layout(cells: DataFrame) -> DataFrame:
+    """Both books of wide files, as one row for each (symbol, trade_date, book_side, row).
+
+    ``cells`` holds path, row, ts and cells, as :func:`read_wide_files` gives
+    them. ``orders`` has NULL for an empty slot between orders and ``levels``
+    has (0, 0, 0, 0) for an empty level; slots behind the last one are
+    padding. A book without files for a side is NULL, and so is a field whose
+    file is missing. ``inc_code`` names the event of a row, for the level book
+    too. Files with other names are ignored, and repeated rows count once.
+    """
+    path = F.col("path")
+    rows = cells.select(parse_title(_file_name(path)).alias("name"), dataset_of_path(path).alias("book"), "row", "ts", "cells")
+    rows = rows.where((F.col("name.kind") == BOOK) & F.col("name.trade_date").isNotNull())
+    held = [
+        F.first(F.when((F.col("book") == book) & (F.col("name.field") == field), F.col("cells")), ignorenulls=True).alias(f"{book}_{field}")
+        for book, fields in FIELDS.items()
+        for field in fields
+    ]
+    keys = [F.col("name.symbol").alias("symbol"), F.col("name.trade_date").alias("trade_date"), F.col("name.side").alias("book_side"), "row"]
+    found = rows.groupBy(*keys).agg(F.min("ts").alias("ts"), *held)
+    # a missing file counts as one without columns, as zipping needs every array
+    none = F.array().cast("array<double>")
+    found = found.withColumns({f"_{book}_{f}": F.coalesce(f"{book}_{f}", none) for book, fields in FIELDS.items() for f in fields})
+    hole = F.expr("named_struct('price', 0D, 'quantity', 0L, 'broker', 0, 'level_len', 0)")
+    return found.select(
+        "symbol", "trade_date", "book_side", "row", "ts",
+        F.get("order_book_inc_code", F.lit(0)).cast("long").alias("inc_code"),
+        _slots("order_book", ORDER, F.lit(None)).alias("orders"),
+        _slots("level_book", LEVEL, hole).alias("levels"),
+    )

@@ -152,13 +152,14 @@ def levels(orders: list, max_levels: int = 100) -> list[tuple]:
             k = j
             continue
         if o[0] is None:
-            out.append((None, o[1] or 0, o[2], 1))
+            out.append((None, o[1], o[2], 1))
             k += 1
             continue
         j = k
-        qty = 0
+        qty = None
         while j < n and orders[j] is not None and orders[j][0] is not None and orders[j][0] == o[0]:
-            qty += orders[j][1] or 0
+            if orders[j][1] is not None:
+                qty = (qty or 0) + orders[j][1]
             j += 1
         same = sum(1 for x in orders if x is not None and x[0] is not None and x[0] == o[0])
         out.append((o[0], qty, o[2], same))

@@ -19,12 +19,14 @@ def test_runs_holes_and_null_prices(spark):
         (2, [(10.0, 1, 1, 1), None, None, (10.0, 4, 5, 6)]),
         (3, [(None, 7, 1, 1), (None, 8, 2, 2), (5.0, 1, 3, 3), (5.0, None, 4, 4)]),
         (4, []),
+        (5, [(6.0, None, 1, 1), (6.0, None, 2, 2), (None, None, 3, 3)]),
     ]
     got = _levels(spark, rows)
     assert got[1] == [(10.0, 1, 1, 2), (9.0, 2, 2, 1), (10.0, 3, 3, 2)]
     assert got[2] == [(10.0, 1, 1, 2), (0.0, 0, 0, 0), (10.0, 4, 5, 2)]
     assert got[3] == [(None, 7, 1, 1), (None, 8, 2, 1), (5.0, 1, 3, 2)]
     assert got[4] == []
+    assert got[5] == [(6.0, None, 1, 2), (None, None, 3, 1)]
 
 
 def test_truncation_counts_levels_not_slots(spark):

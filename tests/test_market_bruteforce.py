@@ -68,6 +68,16 @@ def test_quotes_match_walk(spark, tables):
     assert got == want
 
 
+def test_quotes_of_chosen_sessions(spark, tables):
+    root, _, books, q = tables
+    symbol, day = sorted((b["symbol"], b["trade_date"]) for b in books)[len(books) // 2]
+    got = Counter((r["symbol"], r["trade_date"], r["inc_code"], r["book_side"], r["bid_price"], r["ask_price"])
+                  for r in jobs.quotes(spark, root, symbols=[symbol], start=day, end=day).collect())
+    want = Counter((r["symbol"], r["trade_date"], r["inc_code"], r["book_side"], r["bid_price"], r["ask_price"])
+                   for r in q if (r["symbol"], r["trade_date"]) == (symbol, day))
+    assert got == want
+
+
 @pytest.mark.parametrize("strict", [False, True])
 def test_sided_trades_match_walk(spark, tables, strict):
     root, trades, _, q = tables
@@ -224,6 +234,39 @@ def test_volume_summaries_match_walk(spark, tables):
     assert got_unknown == unknown
 
 
+def test_bars_and_broker_flow_match_walk(spark, tables):
+    root, trades, _, q = tables
+    bars, flow = {}, {}
+    for t in BF.sided_trades(trades, q):
+        second = int(t["ts"].timestamp())
+        bars.setdefault((t["symbol"], second - second % 60), []).append(t)
+        for party, column, aggressor in (("buyer", 0, 0), ("seller", 1, 1)):
+            own = flow.setdefault((t["symbol"], t["trade_date"], t[party]), [0, 0, 0])
+            own[column] += t["quantity"]
+            own[2] += t["quantity"] * (t["side"] == aggressor)
+    want = {}
+    for k, rows in bars.items():
+        rows.sort(key=lambda t: (t["ts"], t["trade_id"]))
+        prices, sizes = [t["price"] for t in rows], [t["quantity"] for t in rows]
+        sides = [sum(t["quantity"] for t in rows if t["side"] == s) for s in (0, 1)]
+        mean = sum(p * v for p, v in zip(prices, sizes)) / sum(sizes) if sum(sizes) else None
+        want[k] = (prices[0], max(prices), min(prices), prices[-1], pytest.approx(mean), sum(sizes), *sides, len(rows))
+    got = {(r["symbol"], int(r["bar_start"].timestamp())): tuple(r)[2:] for r in jobs.trade_bars(spark, root).collect()}
+    assert got == want
+    got = {tuple(r)[:3]: (r.bought, r.sold, r.net, r.initiated) for r in jobs.broker_flow(spark, root).collect()}
+    assert got == {k: (b, s, b - s, i) for k, (b, s, i) in flow.items()}
+
+
+def test_stored_depth_of_chosen_sessions(spark, tables):
+    root, _, books, _ = tables
+    symbol, day = sorted((b["symbol"], b["trade_date"]) for b in books)[len(books) // 2]
+    keys = ["symbol", "trade_date", "inc_code", "book_side"]
+    chosen = jobs.stored_depth(spark, root, 3, [symbol], day, day)
+    want = jobs.level_prices(spark, root, 3).join(jobs.level_quantities(spark, root, 3).drop("msg_seq_num"), keys)
+    want = want.where((want.symbol == symbol) & (want.trade_date == day)).select(chosen.columns)
+    assert Counter(map(repr, chosen.collect())) == Counter(map(repr, want.collect())) != Counter()
+
+
 def test_session_summary_matches_walk(spark, tables):
     root, trades, books, q = tables
     inc = pq.read_table(os.path.join(root, "incrementals.parquet"))

@@ -35,7 +35,7 @@ def test_untruncated_levels_conserve_quantity(spark, data_dir):
     books = build_order_book(s.incrementals, s.snapshots)
     levels = build_level_book(books, max_levels=100000)
     order_qty = F.aggregate("orders", F.lit(0).cast("long"), lambda acc, o: acc + F.coalesce(o["quantity"], F.lit(0).cast("long")))
-    level_qty = F.aggregate("levels", F.lit(0).cast("long"), lambda acc, lv: acc + lv["quantity"])
+    level_qty = F.aggregate("levels", F.lit(0).cast("long"), lambda acc, lv: acc + F.coalesce(lv["quantity"], F.lit(0).cast("long")))
     key = ["symbol", "trade_date", "book_side", "inc_code"]
     joined = books.select(*key, order_qty.alias("a")).join(levels.select(*key, level_qty.alias("b")), key)
     assert joined.count() == books.count()
