@@ -132,6 +132,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group."""
+    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group.
+
+    Rows without a doc_id are in no group and all stay, as do repeated rows of
+    a document that stays.
+    """
     first = near_duplicates(docs, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
