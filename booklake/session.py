@@ -11,24 +11,27 @@ from pyspark.sql import SparkSession
 SESSION_KEYS = ("symbol", "trade_date")
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "booklake") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "booklake") -> SparkSession:
     """Create (or reuse) a session configured the way the operators expect.
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
-    Arrow transfer for the one Python operator, and no web UI.
+    Arrow transfer for the Python operators, and no web UI. The master, the
+    memory and the number of shuffle partitions are those of the cluster or
+    of ``spark-submit``; naming a master is for local runs.
     """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master).config("spark.driver.memory", "8g")
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
