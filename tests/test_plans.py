@@ -31,3 +31,11 @@ def test_trade_classification_has_no_single_partition_stage(spark, data_dir):
     plan = _plan(jobs.aggregated_trades(spark, os.path.join(data_dir, "sf0.01")))
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_chosen_sessions_are_filtered_at_the_scan(spark, data_dir):
+    market = jobs.Market(spark, os.path.join(data_dir, "sf0.01"), symbols=["WDOJ25"], start="2025-03-03", end="2025-03-07")
+    for table in (market.incrementals, market.snapshots, market.trades):
+        plan = _plan(table)
+        assert "EqualTo(symbol,WDOJ25)" in plan or "In(symbol, [WDOJ25])" in plan
+        assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
