@@ -1,13 +1,12 @@
 """Book integrity checks: every violating row, not just the first.
 
 The checks are row-local array expressions over level books and quotes, so
-they run inside whole-stage code generation with no shuffle; only the final
-report's distinct adds one.
+they need no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOOK_KEY = ["symbol", "trade_date", "book_side", "inc_code"]
@@ -32,36 +31,51 @@ _PRICES_BEFORE_EMPTY = (
 )
 
 
+def out_of_order() -> Column:
+    """Whether a row's prices before the first empty level are out of order."""
+    return F.expr(
+        f"aggregate(array({_PRICES_BEFORE_EMPTY}), false, (acc, p) -> CASE WHEN size(p) < 2 THEN false "
+        "WHEN book_side = 'bid' THEN exists(sequence(1, size(p) - 1), k -> p[k] > p[k - 1]) "
+        "ELSE exists(sequence(1, size(p) - 1), k -> p[k] < p[k - 1]) END)"
+    )
+
+
+def holed() -> Column:
+    """Whether a row has a non-zero price at any depth after the first empty level."""
+    hole = F.expr(
+        "aggregate(array(transform(levels, x -> x.price)), false, (acc, p) -> "
+        "array_position(p, CAST(0.0 AS DOUBLE)) > 0 AND "
+        "exists(slice(p, CAST(array_position(p, CAST(0.0 AS DOUBLE)) + 1 AS INT), size(p)), "
+        "x -> x IS NOT NULL AND x != 0.0))"
+    )
+    return F.coalesce(hole, F.lit(False))
+
+
 def check_price_order(level_book: DataFrame) -> DataFrame:
     """Level-book rows whose prices before the first empty level are out of order.
 
     Bids must not rise and asks must not fall with depth; the deepest level
     is compared too and NULL prices are skipped.
     """
-    pre = F.expr(_PRICES_BEFORE_EMPTY)
-    rows = level_book.select(*BOOK_KEY, pre.alias("_p"))
-    steps = F.expr(
-        "CASE WHEN size(_p) < 2 THEN false "
-        "WHEN book_side = 'bid' THEN exists(sequence(1, size(_p) - 1), k -> _p[k] > _p[k - 1]) "
-        "ELSE exists(sequence(1, size(_p) - 1), k -> _p[k] < _p[k - 1]) END"
-    )
-    return rows.where(steps).select(*BOOK_KEY)
+    return level_book.where(out_of_order()).select(*BOOK_KEY)
 
 
 def check_book_holes(level_book: DataFrame) -> DataFrame:
     """Level-book rows with a non-zero price at any depth after the first empty level."""
-    hole = F.expr(
-        "aggregate(array(transform(levels, x -> x.price)), false, (acc, p) -> "
-        "array_position(p, CAST(0.0 AS DOUBLE)) > 0 AND "
-        "exists(slice(p, CAST(array_position(p, CAST(0.0 AS DOUBLE)) + 1 AS INT), size(p)), "
-        "x -> x IS NOT NULL AND x != 0.0))"
-    )
-    return level_book.where(F.coalesce(hole, F.lit(False))).select(*BOOK_KEY)
+    return level_book.where(holed()).select(*BOOK_KEY)
+
+
+def with_checks(level_book: DataFrame) -> DataFrame:
+    """``level_book`` with the outcome of its row checks as ``out_of_order`` and ``holed``."""
+    return level_book.withColumns({"out_of_order": out_of_order(), "holed": holed()})
 
 
-def book_integrity_report(quote_rows: DataFrame, level_book: DataFrame) -> DataFrame:
-    """Distinct violations of all three checks, tagged 'spread', 'price_order' or 'hole'."""
+def book_integrity_report(quote_rows: DataFrame, checked: DataFrame) -> DataFrame:
+    """Violations of all three checks, tagged 'spread', 'price_order' or 'hole'.
+
+    ``checked`` is a level book after ``with_checks``; its levels are not read.
+    """
     spread = check_spread(quote_rows).select(F.lit("spread").alias("check"), *BOOK_KEY)
-    order = check_price_order(level_book).select(F.lit("price_order").alias("check"), *BOOK_KEY)
-    holes = check_book_holes(level_book).select(F.lit("hole").alias("check"), *BOOK_KEY)
-    return spread.unionByName(order).unionByName(holes).distinct()
+    order = checked.where("out_of_order").select(F.lit("price_order").alias("check"), *BOOK_KEY)
+    holes = checked.where("holed").select(F.lit("hole").alias("check"), *BOOK_KEY)
+    return spread.unionByName(order).unionByName(holes)

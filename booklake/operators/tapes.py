@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booklake.operators.events import nan_to_null
-from booklake.operators.scans import blocked_carry
+from booklake.operators.scans import blocked_carry, blocked_running
 from booklake.operators.trades import MESSAGE_BLOCK_BITS
 from booklake.plans.catalog import futures_parts
 from booklake.session import materialize
@@ -139,3 +139,39 @@ def pair_tape(tape: DataFrame, roots: Iterable[str] = ("DOL", "WDO")) -> DataFra
         *leg_cols,
     )
     return out.na.drop(how="any", subset=leg_cols)
+
+
+def pair_dislocations(pairs: DataFrame, roots: Iterable[str] = ("DOL", "WDO")) -> DataFrame:
+    """Episodes in which one future of a pair could be sold above the price at which the other could be bought.
+
+    ``pairs`` is a pair tape. An episode is a run of consecutive tape rows of
+    one (maturity, trade_date) that are dislocated in one direction:
+    'sell_first' sells the first root and buys the second, 'sell_second' the
+    other way round. An empty ask (0) cannot be bought. Episodes are numbered
+    from 1; ``max_gap`` is the largest bid minus ask in one.
+    """
+    roots = list(roots)
+    first, second = (r.lower() for r in roots)
+
+    def way(name: str, sold: str, bought: str):
+        gap = F.when(F.col(f"{bought}_ask_price") != 0, F.col(f"{sold}_bid_price") - F.col(f"{bought}_ask_price"))
+        return F.struct(F.lit(name).alias("direction"), gap.alias("gap"))
+
+    rows = materialize(pairs.select(
+        "maturity", "trade_date", "msg_seq_num", F.array_position(F.array(*map(F.lit, roots)), F.col("root")).alias("leg"), "inc_code",
+        F.when(F.col("book_side") == "ask", 0).otherwise(1).alias("side_rank"), "ts",
+        F.inline(F.array(way("sell_first", first, second), way("sell_second", second, first))),
+    ))
+    key, order = ["maturity", "trade_date", "direction"], ["msg_seq_num", "leg", "inc_code", "side_rank"]
+    rows = rows.withColumn("open", F.coalesce(F.col("gap") > 0, F.lit(False)))
+    block = F.shiftright(F.col("msg_seq_num"), MESSAGE_BLOCK_BITS)
+    rows = blocked_carry(rows, key, block, [F.col(c) for c in order], {"before": "open"}, exclusive=True).where("open")
+    begins = (~F.coalesce("before", F.lit(False))).cast("int")
+    rows = blocked_running(rows, key, order, {"episode": begins}, block_bits=MESSAGE_BLOCK_BITS)
+    return rows.groupBy(*key, "episode").agg(
+        F.min("msg_seq_num").alias("first_msg"),
+        F.max("msg_seq_num").alias("last_msg"),
+        F.min_by("ts", F.struct(*order)).alias("start_ts"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("gap").alias("max_gap"),
+    )

@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from booklake.functions import titles as TT
 from booklake.functions.timecols import to_date, utc_date
 from booklake.operators import events as EV
+from booklake.operators import executions as EX
 from booklake.operators import levels as LV
+from booklake.operators import orders as OR
 from booklake.operators import quality as QA
 from booklake.operators import quotes as QU
 from booklake.operators import replay as RP
@@ -130,12 +132,12 @@ class Market:
     def materialized(self) -> "Market":
         """Cut the lineage after the replay when several outputs reuse the books.
 
-        The level book carries the same keys as the order book, so it stands
-        in for it wherever only the keys are needed; quotes feed both the
-        spread check and the trade classification.
+        Only keys, the top level and the outcome of the integrity checks are
+        stored. They stand in for the books wherever nothing else is needed;
+        quotes feed both the spread check and the trade classification.
         """
-        self.__dict__["level_book"] = materialize(self.level_book)
-        self.__dict__["order_book"] = self.level_book
+        checked = QA.with_checks(self.level_book).withColumn("levels", F.slice("levels", 1, 1))
+        self.__dict__["level_book"] = self.__dict__["order_book"] = materialize(checked)
         self.__dict__["quotes"] = materialize(QU.quotes(self.level_book))
         return self
 
@@ -215,6 +217,11 @@ def attach_events(spark: SparkSession, root: str) -> DataFrame:
     return RP.attach_events(m.order_book, m.sequenced)
 
 
+def resting_orders(spark: SparkSession, root: str, **sessions) -> DataFrame:
+    """How long each order rested in the book, and how near the top it came."""
+    return OR.resting_orders(Market(spark, root, **sessions).order_book)
+
+
 def message_ends(spark: SparkSession, root: str) -> DataFrame:
     """Book rows of the last applied event of each message."""
     return QU.message_ends(Market(spark, root).order_book)
@@ -286,6 +293,12 @@ def broker_flow(spark: SparkSession, root: str, **sessions) -> DataFrame:
     return TR.broker_flow(Market(spark, root, **sessions).sided())
 
 
+def execution_quality(spark: SparkSession, root: str) -> DataFrame:
+    """What each account's executions cost against the middle of the market, per symbol."""
+    m = Market(spark, root)
+    return EX.execution_quality(m.src.dropcopy_trades, m.quotes)
+
+
 def trades_per_message(spark: SparkSession, root: str) -> DataFrame:
     """Per trade message: last fill, total quantity, first price and fill count."""
     return TR.trades_per_message(Market(spark, root).sided())
@@ -359,6 +372,11 @@ def pair_tape(spark: SparkSession, root: str, roots=("DOL", "WDO")) -> DataFrame
     return TP.pair_tape(TP.book_tape(m.level_book, m.sequenced), roots)
 
 
+def pair_dislocations(spark: SparkSession, root: str, roots=("DOL", "WDO")) -> DataFrame:
+    """Episodes in which one paired future could be sold above the price of buying the other."""
+    return TP.pair_dislocations(pair_tape(spark, root, roots), roots)
+
+
 # --- catalog and coverage ---------------------------------------------------
 
 

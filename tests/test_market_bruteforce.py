@@ -1,8 +1,10 @@
 """The Spark market jobs against plain-Python walks of the same whole tables."""
 
 import os
+from bisect import bisect_right
 from collections import Counter
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -311,3 +313,62 @@ def test_session_summary_matches_walk(spark, tables):
     got = {(r["symbol"], r["trade_date"]): {c: r[c] for c in ("events", "is_open", "skipped", "violations", "trades", "sided_volume")}
            for r in jobs.session_summary(spark, root).collect()}
     assert got == summary
+
+
+def test_resting_orders_match_walk(spark, tables):
+    root, _, books, _ = tables
+    sides = {}
+    for b in books:
+        sides.setdefault((b["symbol"], b["trade_date"], b["book_side"]), []).append(b)
+    want = {}
+    for key, rows in sides.items():
+        rows.sort(key=lambda b: b["inc_code"])
+        for n, b in enumerate(rows):
+            after = rows[n + 1]["inc_code"] if n + 1 < len(rows) else None
+            slots = {}
+            for slot, o in enumerate(b["orders"], 1):
+                if o is not None and o[3] is not None:
+                    slots.setdefault(o[3], slot)
+            for order, slot in slots.items():
+                first, _, _, states, best = want.get((*key, order), (b["inc_code"], 0, 0, 0, slot))
+                want[(*key, order)] = (first, b["inc_code"], after, states + 1, min(best, slot))
+    rows = jobs.resting_orders(spark, root).collect()
+    got = {(r.symbol, r.trade_date, r.book_side, r.order_id): (r.first_i, r.last_i, r.left_i, r.states, r.best_slot) for r in rows}
+    assert got == want and len(rows) == len(want)
+
+
+def test_execution_quality_matches_walk(spark, tables):
+    root, _, _, quotes = tables
+    session = {}
+    for q in quotes:
+        at = (pd.Timestamp(q["ts"]).tz_localize(None), q["inc_code"], q["book_side"] == "ask")
+        session.setdefault((q["symbol"], q["trade_date"]), []).append((at, q["bid_price"], q["ask_price"]))
+    for rows in session.values():
+        rows.sort(key=lambda x: x[0])
+    want = {}
+    for e in pq.read_table(os.path.join(root, "dropcopy_trades.parquet")).to_pylist():
+        if e["exec_type"] != "TRADE" or e["side"] not in ("BUY", "SELL"):
+            continue
+        total = want.setdefault((e["account_id"], e["symbol"]), [0, 0, 0, 0, 0.0])
+        total[0] += 1
+        total[1] += e["quantity"] or 0
+        bid = ask = None
+        if e["timestamp"] is not None:
+            ts = pd.Timestamp(e["timestamp"]).tz_localize(None)
+            rows = session.get((e["symbol"], ts.date()), [])
+            n = bisect_right(rows, (ts,), key=lambda x: x[0][:1])
+            if n:
+                _, bid, ask = rows[n - 1]
+        if not bid or not ask or e["price"] is None or e["price"] != e["price"]:
+            total[2] += 1
+        else:
+            cost = e["price"] - (bid + ask) / 2
+            total[3] += e["quantity"] or 0
+            total[4] += (cost if e["side"] == "BUY" else -cost) * (e["quantity"] or 0)
+    rows = jobs.execution_quality(spark, root).collect()
+    got = {(r.account_id, r.symbol): r for r in rows}
+    assert got.keys() == want.keys() and len(rows) == len(want)
+    for key, (n, quantity, unquoted, weight, cost) in want.items():
+        r = got[key]
+        assert (r.executions, r.quantity or 0, r.unquoted) == (n, quantity, unquoted)
+        assert r.cost == (pytest.approx(cost / weight, abs=1e-6) if weight else None)

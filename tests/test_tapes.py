@@ -42,3 +42,28 @@ def test_book_tape_matches_session_window(spark, data_dir):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     first = got.where("event_type = 'STARTED'").select("book_side").distinct().collect()
     assert first, "tapes carry STARTED rows"
+
+
+def test_pair_dislocations(spark):
+    def row(msg, side, dol, wdo):
+        return ("H25", "2025-02-03", msg, "DOL", msg, side, f"2025-02-03 12:00:{msg:02d}", *map(float, (*dol, *wdo)))
+
+    # bid and ask of the first future, then of the second
+    rows = [
+        row(1, "bid", (10, 11), (10, 11)),
+        row(2, "ask", (13, 14), (10, 11)),
+        row(2, "bid", (15, 16), (10, 11)),
+        row(3, "bid", (15, 16), (10, 0)),
+        row(4, "bid", (15, 16), (10, 12)),
+        row(70000, "bid", (15, 16), (10, 13)),
+        row(70001, "bid", (5, 6), (10, 13)),
+    ]
+    tape = spark.createDataFrame(rows, "maturity string, trade_date string, msg_seq_num long, root string, inc_code long, book_side string, ts string, "
+                                 "dol_bid_price double, dol_ask_price double, wdo_bid_price double, wdo_ask_price double")
+    found = tapes.pair_dislocations(tape).select("direction", "episode", "first_msg", "last_msg", "rows", "max_gap").collect()
+    assert sorted(map(tuple, found)) == [
+        ("sell_first", 1, 2, 2, 2, 4.0),
+        ("sell_first", 2, 4, 70000, 2, 3.0),
+        ("sell_second", 1, 70001, 70001, 1, 4.0),
+    ]
+    assert tapes.pair_dislocations(tape.limit(0)).count() == 0
