@@ -75,7 +75,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = docs.select("doc_id", personal_data.personal_spans(personal_data.fit_tagger(docs)).alias("f"))
     kind = F.array(*map(F.lit, personal_data.KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kind, s.kind), s.start, s.stop)), ",")
-    counts = [F.size(F.filter("f.base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    kinds = F.transform("f.base", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("f.base")), 256).alias("base_sha256"), listed(F.col("f.spans")).alias("spans"))
 
 

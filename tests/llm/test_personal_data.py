@@ -1,7 +1,9 @@
+import hashlib
 import random
 import re
 
 from booklake.llm import personal_data as pd_
+from booklake.llm import queries
 
 SCHEMA = "doc_id long, text string, n_chars long, base string"
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -58,3 +60,14 @@ def test_tagger_finds_rewritten_data_and_redaction_removes_it(spark):
     assert len(out) == len(rows) and not any(pd_.pattern_spans(r.text or "") for r in out)
     assert all(r.n_chars == (len(r.text) if r.text is not None else None) for r in out)
     assert pd_.redact_documents(docs.limit(0)).count() == 0
+
+
+def test_counts_and_digest_of_each_kind(spark, tmp_path):
+    texts = [*made_up_texts(40, 4), "a@b.example 10.0.0.1 c@d.example +1 555 0100 22", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        spans = plain_spans(text or "")
+        assert [found[i][f"n_{kind}"] for kind in pd_.KINDS] == [sum(s[0] == k for s in spans) for k in range(4)]
+        listed = ",".join(f"{pd_.KINDS[k]}:{a}:{b}" for k, a, b in spans)
+        assert found[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
