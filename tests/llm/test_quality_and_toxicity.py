@@ -64,3 +64,9 @@ def test_toxicity_on_held_out_documents(spark):
     odd = spark.createDataFrame([(1, None, "", 0.0), (2, "", "", 0.0), (4, "stone " * 300_000, "", 0.0)], DOCS)
     assert all(r.s < 0.7 for r in odd.withColumn("s", toxicity.toxicity_score(model)).collect())
     assert toxicity.fit_toxicity(docs(train), spark.createDataFrame([], LABELS)) is None
+
+
+def test_different_forms_of_a_word_count_and_repeats_do_not():
+    sizes = np.bincount(toxicity.word_buckets(["insulted", "insulted Insulted!", "insulted insulter", "insulted insulter insulting insults", "", None])[0], minlength=6)
+    # each word, and two beginnings at each number of forms that they reach
+    assert sizes.tolist() == [1 + 2, 1 + 2, 2 + 2 * 2, 4 + 2 * 3, 0, 0]
