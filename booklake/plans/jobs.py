@@ -503,6 +503,18 @@ def refresh_catalog(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return LD.refresh_catalog(spark, s.incrementals, s.snapshots, s.trades, s.mirror, s.catalog_titles, out, day)
 
 
+def nightly_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """What became of every gap in the lake: catalog refreshed, missing sessions exported, their books built.
+
+    ``as_of`` defaults to the latest day with book events.
+    """
+    s = Sources(spark, root)
+    return LD.nightly_refresh(
+        spark, s.incrementals, s.snapshots, s.trades, s.mirror, s.catalog_titles, s.lake_files,
+        shared_dir(spark, "lake"), shared_dir(spark, "catalog"), as_of or _latest_event_day(s),
+    )
+
+
 def catalog_csv(spark: SparkSession, root: str, sep: str = ",") -> DataFrame:
     """The catalog written as header CSV per catalog and read back."""
     path = shared_dir(spark, "catalog")

@@ -23,6 +23,7 @@ from booklake.operators.levels import build_level_book
 from booklake.operators.quotes import level_depth
 from booklake.operators.replay import build_order_book
 from booklake.plans import catalog as C
+from booklake.session import materialize
 from booklake.sources import lake as L
 from booklake.sources.schemas import ACCOUNT_POSITIONS, DROPCOPY_TRADES, LEVEL, MIRROR, ORDER, SNAPSHOTS, TRADES
 
@@ -514,6 +515,50 @@ def refresh_catalog(
     return read_catalog(spark, out_path, sep)
 
 
+def nightly_refresh(
+    spark: SparkSession,
+    incrementals: DataFrame,
+    snapshots: DataFrame,
+    trades: DataFrame,
+    mirror: DataFrame,
+    old_catalog: DataFrame,
+    listing: DataFrame,
+    root: str,
+    catalog_path: str,
+    as_of,
+) -> DataFrame:
+    """Refresh the catalog, export every gap that the source can fill, build the books, and report each gap.
+
+    The refreshed catalog is written to ``catalog_path``. Event sessions bring
+    their snapshots along; a missing snapshot file alone exports nothing.
+    Stored sessions are left as they are, so a second run loads nothing.
+    Returns (dataset, symbol, trade_date, outcome, rows, book_rows), with
+    outcome 'loaded', 'no_source' or 'left'.
+    """
+    catalog = refresh_catalog(spark, incrementals, snapshots, trades, mirror, old_catalog, catalog_path, as_of)
+    # the gaps as they are before anything is exported
+    gaps = materialize(C.gap_report(catalog, listing, manifest=L.stored_sessions(L.read_manifest(spark, root))))
+    of = lambda kind: gaps.where(F.col("dataset") == kind).select(*K)
+    run_id = L.new_run_id()
+    exported = ingest_book_events(spark, incrementals, snapshots, root, of(TT.INCREMENTAL), run_id).where(F.col("kind") == TT.INCREMENTAL)
+    build_books(spark, incrementals, snapshots, root, exported.select(*K), run_id=run_id)
+    ingest_trades(spark, trades, root, of(TT.TRADES), run_id)
+    ingest_mirror(spark, mirror, root, dt.date(1970, 1, 1), LAST_DAY, days=of(TT.MIRROR), run_id=run_id)
+
+    run = L.read_manifest(spark, root, run_id)
+    done = run.where(F.col("kind") != TT.BOOK).select(F.col("kind").alias("dataset"), *K, "rows")
+    books = run.where(F.col("dataset") == "order_book").select(F.lit(TT.INCREMENTAL).alias("dataset"), *K, F.col("rows").alias("book_rows"))
+    # only snapshots can be in the source and yet not be exported
+    left = snapshots.select(F.lit(TT.SNAPSHOT).alias("dataset"), "symbol", utc_date(F.col("ts")).alias("trade_date")).distinct().withColumn("in_source", F.lit(True))
+    rows = F.coalesce("rows", F.lit(0))
+    same_gap = (F.col("g.dataset") == F.col("d.dataset")) & F.col("g.symbol").eqNullSafe(F.col("d.symbol")) & (F.col("g.trade_date") == F.col("d.trade_date"))
+    counted = gaps.alias("g").join(done.alias("d"), same_gap, "left").select("g.*", rows.alias("rows"))
+    outcome = F.when(F.col("rows") > 0, "loaded").when(F.col("in_source"), "left").otherwise("no_source")
+    return counted.join(books, ["dataset", *K], "left").join(left, ["dataset", *K], "left").select(
+        "dataset", *K, outcome.alias("outcome"), "rows", F.coalesce("book_rows", F.lit(0)).alias("book_rows")
+    )
+
+
 # --- readers ----------------------------------------------------------------
 
 

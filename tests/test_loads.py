@@ -103,3 +103,27 @@ def test_empty_titles_survive_and_short_dates_have_no_kind(spark, scratch):
     LD.write_catalog(titles, scratch + "/c")
     assert _rows(LD.read_catalog(spark, scratch + "/c")) == _rows(titles.select("catalog", "title"))
     assert {r.title: r.kind for r in CA.parse_titles(titles).collect()} == {"": None, "DOLH25-incremental-2025-3-7": None, "DOLH25-2025-03-07": "trades"}
+
+
+def test_nightly_refresh_fills_every_gap_that_the_source_can(spark, data_dir, scratch):
+    src = Sources(spark, os.path.join(data_dir, "sf0.001"))
+    tables = (src.incrementals, src.snapshots, src.trades, src.mirror, src.catalog_titles, src.lake_files)
+    day = src.incrementals.agg(F.max(F.to_date("ts"))).first()[0]
+    first = LD.nightly_refresh(spark, *tables, scratch + "/lake", scratch + "/c1", day).collect()
+    date_of = {"incremental": F.to_date("ts"), "snapshot": F.to_date("ts"), "trades": F.to_date("ts"), "mirror": F.to_date(F.timestamp_micros(F.expr("ts div 1000")))}
+    held = {}
+    for (name, date), df in zip(date_of.items(), tables):
+        symbol = F.lit(None) if name == "mirror" else F.col("symbol")
+        held |= {(name, r.s, r.d): r.n for r in df.groupBy(symbol.alias("s"), date.alias("d")).agg(F.count("*").alias("n")).collect()}
+    gaps = {(r.dataset, r.symbol, r.trade_date) for r in CA.gap_report(LD.read_catalog(spark, scratch + "/c1"), src.lake_files).collect()}
+    assert {(r.dataset, r.symbol, r.trade_date) for r in first} == gaps and len(first) == len(gaps)
+    books = {(r.symbol, r.trade_date): r["count"] for r in LD.read_stored(spark, scratch + "/lake", "order_book").groupBy("symbol", "trade_date").count().collect()}
+    for r in first:
+        there = held.get((r.dataset, r.symbol, r.trade_date), 0)
+        alone = r.dataset == "snapshot" and ("incremental", r.symbol, r.trade_date) not in gaps
+        assert r.rows == (0 if alone else there)
+        assert r.outcome == ("loaded" if r.rows else "left" if there else "no_source")
+        assert r.book_rows == (books.get((r.symbol, r.trade_date), 0) if r.dataset == "incremental" else 0)
+    assert books and {r.outcome for r in first} >= {"loaded", "no_source"}
+    again = LD.nightly_refresh(spark, *tables, scratch + "/lake", scratch + "/c2", day).collect()
+    assert again and all(r.outcome != "loaded" for r in again)
