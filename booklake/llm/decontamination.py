@@ -60,9 +60,8 @@ class ItemIndex:
         self.ids, self.length = np.array(ids, np.int64)[keep], n[keep]
         own = [words.hash[words.first[i] : words.first[i + 1]] for i in keep]
         self.shingles = [span_hashes(w, SHINGLE_WORDS) for w in own]
-        # so many of a window's shingles must be the item's for the least similarity
-        share = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
-        self.need = np.array([math.ceil(share * len(s) - 1e-9) for s in self.shingles], np.int64)
+        # so many of a window's shingles must be the item's for the least similarity, however short the window is
+        self.need = np.array([math.ceil(MIN_SIMILARITY * len(s) - 1e-9) for s in self.shingles], np.int64)
         pairs = np.unique(np.array([(int(h), i) for i, s in enumerate(self.shingles) for h in s], np.dtype([("h", np.uint64), ("i", np.int64)])))
         self.known, self.begin = np.unique(pairs["h"], return_index=True)
         self.begin = np.append(self.begin, len(pairs))

@@ -45,6 +45,19 @@ def test_finds_what_brute_force_finds(spark):
     assert len(got) == len(want) > 50
 
 
+def test_finds_items_that_lack_their_first_or_last_words(spark):
+    items = [(n, " ".join(f"i{n}w{j}" for j in range(n))) for n in (12, 20, 38, 60)]
+    docs = []
+    for n, text in items:
+        own = text.split()
+        for cut in range(1, n // 4 + 1):
+            docs += [(len(docs), " ".join(own[:-cut]), ""), (len(docs) + 1, " ".join(own[cut:]), "")]
+    want = brute(docs, items)
+    got = dc.benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == {k: round(v, 9) for k, v in want.items()}
+    assert " ".join(items[2][1].split()[:32]) in {docs[d][1] for d, _ in want}
+
+
 def test_several_passes_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(dc, "ITEMS_PER_PASS", 2)
     items = [(i, " ".join(f"i{i}w{j}" for j in range(20))) for i in range(7)]
