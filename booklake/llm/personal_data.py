@@ -126,7 +126,7 @@ def fit_tagger(docs: DataFrame) -> CharTagger | None:
     """Train on a bounded sample of ``docs`` (doc_id, text), drawn by a hash; None if no text has data to learn from.
 
     Only pieces of text around digits and at signs are gathered, cut to a
-    few windows for each document.
+    few windows for each document; of equal pieces only one is.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,7 +139,7 @@ def fit_tagger(docs: DataFrame) -> CharTagger | None:
 
     drawn = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(TRAINING_DOCS)
     texts = docs.select("text", F.xxhash64("text").alias("h")).join(F.broadcast(drawn), "h", "left_semi").select("text")
-    pieces = sorted({r.piece for r in texts.mapInPandas(cut, "piece string").collect()})
+    pieces = sorted(r.piece for r in texts.mapInPandas(cut, "piece string").distinct().collect())
     codes, labels = training_windows(pieces)
     if not labels.any():
         return None

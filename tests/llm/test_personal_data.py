@@ -62,6 +62,20 @@ def test_tagger_finds_rewritten_data_and_redaction_removes_it(spark):
     assert pd_.redact_documents(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_are_gathered_once(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'call +1 555 0100 22 today' as text")  # a made-up number
+    collect, gathered = type(docs).collect, []
+
+    def counted(df):
+        rows = collect(df)
+        gathered.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", counted)
+    assert pd_.fit_tagger(docs) is not None
+    assert gathered and max(gathered) == 1
+
+
 def test_counts_and_digest_of_each_kind(spark, tmp_path):
     texts = [*made_up_texts(40, 4), "a@b.example 10.0.0.1 c@d.example +1 555 0100 22", "", None]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
