@@ -22,7 +22,7 @@ KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCS = 3000
 TRAINING_WINDOWS = 4000
 WIDTH = 64
-#: Least mean probability of the characters of an added span, and least number of digits in one without an at sign.
+#: Least mean probability of the characters of an added span, and least number of digits in an added card or phone number.
 SURE = 0.9
 MIN_DIGITS = 7
 
@@ -30,6 +30,8 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # a run of digits is only tried from its first one, so that long runs take linear time
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+#: An IP address whose dots may have blanks or brackets around them.
+LOOSE_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?:[ \[({]{0,2}\.[ \])}]{0,2}[0-9]{1,3}){3}(?![0-9])")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
@@ -181,6 +183,20 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
     return out
 
 
+def checked(text: str, spans: list[Span]) -> list[Span]:
+    """Those of a text's tagged spans that can be what they are taken for.
+
+    An IP address has four numbers of at most 255, and its span is made to
+    cover all four. Anything else needs an at sign or enough digits.
+    """
+    out = {s for s in spans if s[0] != 1 and (AT.search(text[s[1] : s[2]]) or len(DIGIT.findall(text[s[1] : s[2]])) >= MIN_DIGITS)}
+    if any(s[0] == 1 for s in spans):
+        for m in LOOSE_IP.finditer(text):
+            if all(int(n) <= 255 for n in re.findall("[0-9]+", m[0])) and any(k == 1 and a < m.end() and b > m.start() for k, a, b in spans):
+                out.add((1, *m.span()))
+    return sorted(out)
+
+
 def find_spans(tagger: CharTagger | None, texts: list) -> list[tuple[list[Span], list[Span]]]:
     """(spans by patterns, all spans) of each text; added spans never overlap those by patterns."""
     texts = [t or "" for t in texts]
@@ -188,7 +204,7 @@ def find_spans(tagger: CharTagger | None, texts: list) -> list[tuple[list[Span],
     more = tagged_spans(tagger, texts) if tagger else [[] for _ in texts]
     out = []
     for text, own, new in zip(texts, base, more):
-        free = [s for s in new if all(s[2] <= a or s[1] >= b for _, a, b in own) and (AT.search(text[s[1] : s[2]]) or len(DIGIT.findall(text[s[1] : s[2]])) >= MIN_DIGITS)]
+        free = [s for s in checked(text, new) if all(s[2] <= a or s[1] >= b for _, a, b in own)]
         out.append((own, sorted(own + free)))
     return out
 

@@ -62,6 +62,19 @@ def test_tagger_finds_rewritten_data_and_redaction_removes_it(spark):
     assert pd_.redact_documents(docs.limit(0)).count() == 0
 
 
+def test_rewritten_addresses_with_few_digits_are_found():
+    tagger = pd_.CharTagger(len(pd_.KINDS) + 1)
+    tagger.fit(*pd_.training_windows(made_up_texts(1500, 2)))
+    rng = random.Random(1)
+    found = 0
+    for _ in range(100):
+        address = rng.choice(["[.]", " . ", ". "]).join(str(rng.randint(0, 30)) for _ in range(4))  # made up, at most 8 digits
+        text = f"the host {address} was down"
+        found += pd_.find_spans(tagger, [text])[0][1] == [(1, 9, 9 + len(address))]
+    assert found > 60
+    assert pd_.checked("at 10[.]0[.]0[.]1 or 10[.]0[.]0[.]999", [(1, 3, 17), (1, 21, 37)]) == [(1, 3, 17)]
+
+
 def test_copies_of_a_text_are_gathered_once(spark, monkeypatch):
     docs = spark.range(3000).selectExpr("id as doc_id", "'call +1 555 0100 22 today' as text")  # a made-up number
     collect, gathered = type(docs).collect, []
