@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from booklake.llm.shared import ROW, keep_numbered
 from booklake.llm.words import PLAIN, blocks, span_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -155,6 +156,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold none of the benchmark items."""
-    leaks = benchmark_matches(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold none of the benchmark items, whether they have a doc_id or not."""
+    rows = keep_numbered(docs, "numbered-documents")
+    leaks = benchmark_matches(rows.select(F.col(ROW).alias("doc_id"), "text"), items).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booklake.llm.components import connected_components
-from booklake.llm.shared import keep
+from booklake.llm.shared import ROW, keep, keep_numbered
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -132,10 +132,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group.
+    """One row of ``docs`` for each near-duplicate group: that with the smallest doc_id.
 
-    Rows without a doc_id are in no group and all stay, as do repeated rows of
-    a document that stays.
+    Rows without a doc_id and repeated rows are grouped like any other; one
+    without a doc_id only stays if its whole group has none.
     """
-    first = near_duplicates(docs, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    rows = keep_numbered(docs, "numbered-documents")
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}")
+    return rows.join(first, ROW, "left_semi").select(docs.columns)

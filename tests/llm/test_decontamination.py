@@ -65,5 +65,7 @@ def test_several_passes_and_empty_tables(spark, monkeypatch):
     bench = spark.createDataFrame(items, "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in dc.benchmark_matches(docs, bench).collect()) == [(i, i) for i in range(7)]
     assert [r.doc_id for r in dc.drop_contaminated(docs, bench).collect()] == [50]
+    unnamed = spark.createDataFrame([(None, items[3][1], ""), (None, "clean words only", ""), (8, items[5][1], ""), (8, "more clean words", "")], DOCS)
+    assert sorted(r.text for r in dc.drop_contaminated(unnamed, bench).collect()) == ["clean words only", "more clean words"]
     assert dc.benchmark_matches(docs, bench.limit(0)).count() == 0
     assert dc.benchmark_matches(docs.limit(0), bench).count() == 0

@@ -63,6 +63,8 @@ def test_links_find_every_close_pair(spark, monkeypatch, crowded):
 def test_empty_table_and_one_document_per_group(spark):
     assert nd.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(4, "a b c d", 1, ""), (2, "A b c D", 1, ""), (9, "other words stand here", 1, ""), (None, "a b c d", 1, "")], SCHEMA)
+    docs = docs.union(docs).union(spark.createDataFrame([(None, "a text that has no number", 1, "")] * 2, SCHEMA))
     kept = nd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 9, None}
+    assert kept.where("doc_id is null").first().text == "a text that has no number"
     assert kept.count() == 3
