@@ -23,7 +23,9 @@ MAX_WIDTH = 60
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist select textarea title".split())
+UNSEEN = frozenset("head script style template noscript iframe object math canvas audio video datalist title".split())
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("defs symbol desc metadata clippath mask pattern marker".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table ul caption".split())
@@ -38,6 +40,7 @@ ENDS = {
     "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
     "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
     "option": (frozenset(["option"]), frozenset(["select"])),
+    "optgroup": (frozenset(["option"]), frozenset(["select"])),
     "td": (CELLS, frozenset(["tr", "table"])),
     "th": (CELLS, frozenset(["tr", "table"])),
     "tr": (ROWS | frozenset(["caption"]), frozenset(["table"])),
@@ -103,14 +106,49 @@ def parse(html: str) -> Element:
             continue
         element = Element(tag, found[3] or "")
         stack[-1].children.append(element)
+        if element.attributes.endswith("/") and next((e.tag for e in reversed([*stack, element]) if e.tag in ("svg", "foreignobject")), "") == "svg":
+            continue  # only in drawings does a slash end an element
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}(?=[\\s/>])[^>]*>", re.I).search(html, at)
+            if tag == "textarea":
+                element.children.append(re.sub(r"\A\r?\n", "", unescape(html[at : close.start() if close else len(html)])))
             at = close.end() if close else len(html)
         elif tag not in EMPTY:
             stack.append(element)
     return root
 
 
+def chosen(select: Element) -> list:
+    """What a selection shows: its chosen option, or all options if it is a list."""
+    options, work = [], select.children[::-1]
+    while work:
+        node = work.pop()
+        if isinstance(node, Element):
+            if node.tag == "option":
+                options.append(node)
+            else:
+                work += reversed(node.children)
+    if select.get("multiple") is not None or re.fullmatch("0*([2-9]|[1-9][0-9]+)", select.get("size") or ""):
+        options = [o for o in options if not o.hidden()]
+    else:
+        options = [o for o in options if o.get("selected") is not None][-1:] or [o for o in options if o.get("disabled") is None][:1]
+    return [part for o in options for part in (" ", *([o.get("label")] if o.get("label") else o.children))]
+
+
+def drawn(svg: Element) -> list:
+    """The texts of a drawing, and the page parts in it."""
+    out, work = [], svg.children[::-1]
+    while work:
+        node = work.pop()
+        if isinstance(node, str) or node.hidden() or node.tag in UNDRAWN or node.get("display") == "none":
+            continue
+        if node.tag in ("text", "foreignobject"):
+            out += [" ", node]
+        else:
+            work += reversed(node.children)
+    return out
+
+
 class Lines:
     """Text being laid out: finished lines, the one being written, and the indent of list items."""
 
@@ -168,6 +206,14 @@ def rendered(root: Element, depth: int = 0) -> list[str]:
             out.end(keep=True)
         elif node.tag == "img":
             out.write(node.get("alt") or "", False)
+        elif node.tag in ("select", "svg", "textarea"):
+            parts = chosen(node) if node.tag == "select" else drawn(node) if node.tag == "svg" else node.children
+            work += [(part, node.tag == "textarea", "") for part in reversed(parts)]
+            if parts:  # apart from the words around it
+                work.insert(len(work) - len(parts), (" ", False, ""))
+                work.append((" ", False, ""))
+        elif node.tag == "tspan" and any(node.get(a) for a in ("x", "y", "dy")):
+            work += [(child, exact, "") for child in reversed(node.children)] + [(" ", False, "")]
         elif node.tag == "table" and depth < MAX_TABLES:
             out.gap()
             for line in table_lines(node, depth + 1):

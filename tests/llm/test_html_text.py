@@ -15,6 +15,12 @@ PAGES = {
     "<!-- <p>no</p> -->yes<!doctype html><img alt='a picture'>": "yesa picture",
     "<div>un<i>closed": "unclosed",
     "1 < 2 and <a title='>'>link</a></p></div>": "1 < 2 and link",
+    "Note<textarea rows=2>\nfirst &amp;\n <b>second</b></textarea>end": "Note first &\n <b>second</b> end",
+    "Size<select><option>S<option selected>M<option>L</select>only": "Size M only",
+    "<select><optgroup label=g><option disabled>Pick<option>One<optgroup><option>Two</select>": "One",
+    "<select multiple><option>S<option label=Medium>M</select>": "S Medium",
+    "a<svg><title>no</title><defs><text>no</text></defs><path d='M0'/><text>Sales <tspan>2020</tspan><tspan dy=9>up</tspan></text><g/><text>Costs</text></svg>b": "a Sales 2020 up Costs b",
+    "<button><svg><path/></svg>Go</button>": "Go",
     "": "",
 }
 
