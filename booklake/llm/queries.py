@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from booklake.llm import chat, decontamination, html_text, near_duplicates, neighbours, personal_data, quality, repeated_passages, tokens, toxicity
+from booklake.llm import alignment, chat, decontamination, html_text, near_duplicates, neighbours, personal_data, quality, repeated_passages, shingle_join, tokens, toxicity
 from booklake.llm.labelled import held_out
 
 
@@ -92,3 +92,13 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of five-word shingles, and the group of documents that share 80 % of theirs."""
+    return shingle_join.similar_documents(_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How every document's tokens of a byte-level and of a SentencePiece vocabulary align."""
+    return alignment.align_with_files(_table(spark, root, "documents"))

@@ -11,14 +11,14 @@ from booklake.session import shared_dir
 ROW = "stored_row"
 
 
-def keep(df: DataFrame, purpose: str) -> DataFrame:
+def keep(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the cluster's shared checkpoint folder and return the stored copy.
 
     Later steps read the files instead of computing ``df`` again, also after
     an executor is lost.
     """
     path = shared_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
