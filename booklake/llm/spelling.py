@@ -25,11 +25,11 @@ MIN_OCCURRENCES = 2
 #: A form must be this many times as frequent as the word that it replaces.
 MORE_FREQUENT = 10
 #: Letters of one block's words; a fuller cell has several blocks.
-BLOCK_LETTERS = 1 << 15
+BLOCK_LETTERS = 1 << 14
 #: Letters are counted in this many places; letters that share one only bring the counts nearer.
 PLACES = 32
 #: A letter's place belongs to one of as many groups as there are steps; a cell's number is the sum of its letters' steps.
-STEPS = np.random.default_rng(5).integers(1 << 30, 1 << 36, 6)
+STEPS = np.random.default_rng(5).integers(1 << 30, 1 << 36, 5)
 
 
 def words_of(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
@@ -68,7 +68,9 @@ def near_words(a: list[str], b: list[str], same: bool) -> tuple[np.ndarray, np.n
     x, y = letters(a, width), letters(b, width)
     # 32-bit floats hold squared counts of words of up to 4,000 letters exactly
     p, q = (letter_counts(codes).astype(np.float32 if width < 4000 else np.float64) for codes in (x, y))
-    distance = (p * p).sum(1)[:, None] + (q * q).sum(1) - 2 * (p @ q.T)
+    # |p - q|^2 = |p|^2 + |q|^2 - 2 pq, all in one product
+    length = lambda m: (m * m).sum(1, keepdims=True)
+    distance = np.hstack((length(p), np.ones_like(p[:, :1]), -2 * p)) @ np.hstack((np.ones_like(q[:, :1]), length(q), q)).T
     i, j = np.nonzero(np.triu(distance <= 2, 1) if same else distance <= 2)
     step = max(4_000_000 // width, 1)
     kept = [one_edit_apart(x[i[k : k + step]], y[j[k : k + step]]) for k in range(0, len(i), step)]
@@ -86,9 +88,11 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Near words of each pair of blocks, in both directions."""
     for batch in batches:
+        found = []
         for a, b, n_a, n_b, same in zip(batch.a, batch.b, batch.n_a, batch.n_b, batch.same):
             i, j = near_words(list(a), list(b), same)
-            yield pd.DataFrame({"word": np.concatenate((a[i], b[j])), "near": np.concatenate((b[j], a[i])), "near_n": np.concatenate((n_b[j], n_a[i]))})
+            found += [(a[i], b[j], n_b[j]), (b[j], a[i], n_a[i])]
+        yield pd.DataFrame(dict(zip(("word", "near", "near_n"), map(np.concatenate, zip(*found)))))
 
 
 def near_pairs(vocabulary: DataFrame) -> DataFrame:
