@@ -27,6 +27,8 @@ MIN_PERCENT = 80
 #: Documents that agree in a cell are paired up to this number, and compared by their bits in blocks beyond it.
 CROWD = 20
 BLOCK_ROWS = 1000
+#: How many of its crowded keys a document lists, to tell under which key a pair has been met before.
+FIRST_KEYS = 16
 LOWER = bytes(range(256)).lower()
 
 
@@ -69,7 +71,7 @@ def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, int]:
         order = np.argsort(cell, kind="stable")
         first = np.flatnonzero(np.diff(cell[order], prepend=np.uint64(size)))
         parity = np.bitwise_xor.reduceat(shingles[order], first)
-        keys.append(mixed(parity + powers(3)[1] * cell[order][first] + powers(3)[2] * np.uint64(size))[:enough])
+        keys.append(mixed(parity + powers(2)[1] * (cell[order][first] * np.uint64(2) + np.uint64(1)) * np.uint64(size))[:enough])
         if len(first) < enough:
             at_least = 1
     if at_least == 1:
@@ -78,8 +80,8 @@ def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def sketch_bits(shingles: np.ndarray) -> bytes:
-    """One bit per shingle, flipped at a place that its hash chooses; at least as many bits as shingles."""
-    size = max(1 << (len(shingles) - 1).bit_length(), 64)
+    """Bits that shingles flip, each at a place that its hash chooses; at least four times as many as shingles."""
+    size = 4 << max(len(shingles) - 1, 15).bit_length()
     odd = np.bincount((mixed(shingles) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -102,11 +104,16 @@ def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keys of every different set that a task meets."""
     seen = set()
     for batch in batches:
-        for shingles in shingle_sets(batch.text.tolist()):
-            if len(shingles) and (name := set_name(shingles)) not in seen:
-                seen.add(name)
-                keys, at_least = sketch_keys(shingles)
-                yield pd.DataFrame({"key": keys.view(np.int64), "node": name, "at_least": at_least})
+        for low, high in blocks(batch.text.tolist()):
+            keys, rows = [np.empty(0, np.uint64)], [(0, 0, 0)]
+            for shingles in shingle_sets(batch.text[low:high].tolist()):
+                if len(shingles) and (name := set_name(shingles)) not in seen:
+                    seen.add(name)
+                    found, at_least = sketch_keys(shingles)
+                    keys.append(found)
+                    rows.append((name, at_least, len(found)))
+            name, at_least, times = np.array(rows, np.int64).T
+            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "node": np.repeat(name, times), "at_least": np.repeat(at_least, times)})
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,20 +135,28 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _near_bits(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one block whose bits differ in no more places than similar documents' shingles."""
+    """Pairs of one block whose bits differ in no more places than similar documents' shingles.
+
+    A pair that meets under several keys is given under the first of them
+    only, as far as the lists of first keys tell.
+    """
     own, guests = rows[~rows.guest], rows[rows.guest]
-    found = []
+    key, none, found = rows.key.iloc[0], np.iinfo(np.int64).max, [np.empty((2, 0), np.int64)]
     for size, part in own.groupby(own.bits.str.len()):
         bits = np.frombuffer(b"".join(part.bits), np.uint8).reshape(len(part), size)
         n, label, node, main = (part[c].to_numpy() for c in ("n", "label", "node", "main"))
+        first = np.array([np.pad(f, (0, FIRST_KEYS - len(f)), constant_values=none) for f in part["first"]])
         for g in guests.itertuples():
+            # of two guests, one meets the other
+            meets = np.flatnonzero((label != g.label) & ((label == main) | (node < g.node)))
             other = np.frombuffer(g.bits, np.uint8)[None]
             least = min(size, other.shape[1])
-            differ = np.bitwise_count(folded(bits, least) ^ folded(other, least)).sum(1, dtype=np.int64)
-            # of two guests, one meets the other
-            near = (9 * differ <= n + g.n) & (label != g.label) & ((label == main) | (node < g.node))
-            found.append(pd.DataFrame({"a": node[near], "b": g.node}))
-    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+            differ = np.bitwise_count(folded(bits[meets], least) ^ folded(other, least)).sum(1, dtype=np.int64)
+            near = meets[9 * differ <= n[meets] + g.n]
+            common = np.where(np.isin(first[near], g.first), first[near], none).min(1, initial=none)
+            near = near[(common == key) | (common == none)]
+            found.append(np.stack((node[near], np.full(len(near), g.node))))
+    return pd.DataFrame(np.concatenate(found, 1).T, columns=["a", "b"])
 
 
 def verified(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -167,11 +182,12 @@ def unlinked_pairs(rows: DataFrame, sketches: DataFrame) -> DataFrame:
     pairs = pairs.agg(F.count("*").alias("shared"), F.min(F.least("at_least", "least_b")).alias("least")).where("shared >= least").select("a", "b")
     # A crowd is cut into blocks. Its nodes with the main label only meet the others, its guests.
     crowd = rows.where(F.col("size") > CROWD).withColumn("guests", F.count_if(F.col("label") != F.col("main")).over(group))
-    crowd = crowd.join(sketches.select("node", "n", "bits"), "node")
+    listed = crowd.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("key")), 1, FIRST_KEYS).alias("first"))
+    crowd = crowd.join(sketches.select("node", "n", "bits").join(listed, "node"), "node")
     parts = lambda c: F.ceil(F.col(c) / BLOCK_ROWS).cast("int")
     place = lambda c: F.pmod(F.xxhash64("node"), parts(c)).cast("int")
     every = lambda c: F.explode(F.sequence(F.lit(0), parts(c) - 1))
-    columns = ["key", "node", "n", "bits", "label", "main"]
+    columns = ["key", "node", "n", "bits", "first", "label", "main"]
     own = crowd.select(*columns, F.lit(False).alias("guest"), place("size").alias("i"), every("guests").alias("j"))
     guests = crowd.where("label != main").select(*columns, F.lit(True).alias("guest"), every("size").alias("i"), place("guests").alias("j"))
     near = own.unionByName(guests).groupBy("key", "i", "j").applyInPandas(_near_bits, "a long, b long")
@@ -201,8 +217,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     wanted = rows.select("node").distinct().join(first, "node")
     sketches = keep(named.join(wanted, "doc_id").mapInPandas(_sketches, "node long, n long, bits binary, text string").dropDuplicates(["node"]), "sketches")
 
-    # Most similar documents are linked through one of their group: the first with the same value in most cells.
-    hubs = rows.withColumn("hub", F.min("node").over(group)).where("hub < node").groupBy("node", "hub").agg(F.count("*").alias("cells"))
+    # Most similar documents are linked through one of their group: that which agrees with most others.
+    central = rows.withColumn("others", F.count("*").over(group)).groupBy("node").agg(F.sum("others").alias("others"))
+    hubs = rows.join(central, "node").withColumn("hub", F.max(F.struct("others", "node")).over(group).node)
+    hubs = hubs.where("hub != node").groupBy("node", "hub").agg(F.count("*").alias("cells"))
     hubs = hubs.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("cells", "hub")).alias("b"))
     links = keep(verified(hubs, sketches), "links")
     labels = connected_components(links).select("node", F.col("component").alias("label"))
