@@ -22,18 +22,29 @@ _ORDER_FIELDS = [
 ]
 
 
+# Event type of a row that is no event but holds a side's book, to continue a replay from.
+SAVED_STATE = "(saved state)"
+
+
+_FIELD_NAMES = [f.name for f in _ORDER_FIELDS]
+
+
 class ReplayError(ValueError):
     """An event addresses a slot that cannot exist (position below 1)."""
 
 
-class _Side:
+class Side:
     """One side's book as parallel slot lists; a hole has valid False."""
 
     __slots__ = ("price", "quantity", "broker", "order_id", "valid", "ignored")
 
-    def __init__(self):
+    def __init__(self, orders=(), ignored=None):
+        """A book that continues from its ``orders()`` and the message that its latest snapshot came with."""
         self.clear()
-        self.ignored = None
+        self.ignored = ignored
+        for at, order in enumerate(orders):
+            if order:
+                self.put(at, order)
 
     def clear(self):
         self.price, self.quantity, self.broker, self.order_id, self.valid = [], [], [], [], []
@@ -91,6 +102,32 @@ class _Side:
             self.put(pos - 1, (row["price"], row["quantity"], row["broker"], row["order_id"]))
         self.trim()
 
+    def apply(self, event_type: str, message, position, order, snap, i: int) -> bool:
+        """Take one event; False if it is skipped because it shares the message of the latest snapshot."""
+        if event_type == "STARTED":
+            if snap is not None:
+                self.load(snap)
+                self.ignored = message
+        elif event_type == SAVED_STATE:
+            self.load(snap)
+        elif event_type != "STATUS" and self.ignored is not None and message == self.ignored:
+            return False
+        elif event_type == "INSERT":
+            self.insert(_position(position, event_type, i) - 1, order)
+        elif event_type == "DELETE":
+            self.delete(_position(position, event_type, i) - 1)
+        elif event_type == "CHANGE":
+            self.put(_position(position, event_type, i) - 1, order)
+        elif event_type == "DELETE_FROM":
+            self.drop_top(1 if position is None else int(position))
+        elif event_type == "DELETE_THRU":
+            self.clear()
+        return True
+
+    def orders(self) -> list:
+        """The book as (price, quantity, broker, order_id) per slot, None for a hole."""
+        return [o if v else None for v, *o in zip(self.valid, self.price, self.quantity, self.broker, self.order_id)]
+
 
 def _position(value, event_type: str, i: int) -> int:
     pos = 1 if value is None else int(value)
@@ -136,10 +173,11 @@ def _emit(rb: pa.RecordBatch, keep, offsets, fp, fq, fb, fo, fv) -> pa.RecordBat
 def fold_batches(batches: Iterator[pa.RecordBatch], max_slots: int = MAX_SLOTS_PER_BATCH) -> Iterator[pa.RecordBatch]:
     """Fold sorted events into book rows, carrying the book across batches.
 
-    Output batches hold at most about ``max_slots`` order slots.
+    Output batches hold at most about ``max_slots`` order slots. A column
+    ``wanted``, if there is one, chooses the events whose books are given.
     """
     key = None
-    side = _Side()
+    side = Side()
     for rb in batches:
         cols = rb.to_pydict()
         n = rb.num_rows
@@ -156,32 +194,17 @@ def fold_batches(batches: Iterator[pa.RecordBatch], max_slots: int = MAX_SLOTS_P
             cols["snap"],
             cols["i"],
         )
+        wanted = cols.get("wanted")
         for r in range(n):
             k = (sym[r], day[r], bside[r], seg[r])
             if k != key:
                 key = k
-                side = _Side()
+                side = Side()
             et = etype[r]
-            if et != "STARTED" and et != "STATUS" and side.ignored is not None and msg[r] == side.ignored:
+            if not side.apply(et, msg[r], pos_col[r], (price[r], qty[r], broker[r], oid[r]), snap[r], ordinal[r]):
+                continue
+            if et == SAVED_STATE or (wanted is not None and not wanted[r]):
                 continue
-            if et == "STARTED":
-                if snap[r] is not None:
-                    side.load(snap[r])
-                    side.ignored = msg[r]
-            elif et == "INSERT":
-                p = _position(pos_col[r], et, ordinal[r])
-                side.insert(p - 1, (price[r], qty[r], broker[r], oid[r]))
-            elif et == "DELETE":
-                p = _position(pos_col[r], et, ordinal[r])
-                side.delete(p - 1)
-            elif et == "CHANGE":
-                p = _position(pos_col[r], et, ordinal[r])
-                side.put(p - 1, (price[r], qty[r], broker[r], oid[r]))
-            elif et == "DELETE_FROM":
-                p = 1 if pos_col[r] is None else int(pos_col[r])
-                side.drop_top(p)
-            elif et == "DELETE_THRU":
-                side.clear()
             keep.append(r)
             fp += side.price
             fq += side.quantity
@@ -195,3 +218,38 @@ def fold_batches(batches: Iterator[pa.RecordBatch], max_slots: int = MAX_SLOTS_P
                 fp, fq, fb, fo, fv = [], [], [], [], []
         if keep:
             yield _emit(rb, keep, offsets, fp, fq, fb, fo, fv)
+
+
+def fold_history(batches: Iterator[pa.RecordBatch], every: int) -> Iterator[pa.RecordBatch]:
+    """The applied ones of sorted events, cut into parts of ``every`` events that can be replayed one by one.
+
+    A part is named by the ordinal of its first event in ``_seg``. Each part
+    but the first of a segment starts with a row that holds the book so far.
+    """
+    key, side, taken, part = None, Side(), 0, 0
+    for rb in batches:
+        cols = rb.to_pydict()
+        keep, parts, states = [], [], []
+        keys = zip(cols["symbol"], cols["trade_date"], cols["book_side"], cols["_seg"])
+        orders = zip(cols["price"], cols["quantity"], cols["broker"], cols["order_id"])
+        events = zip(keys, cols["event_type"], cols["msg_seq_num"], cols["position"], orders, cols["snap"], cols["i"])
+        for r, (k, event_type, message, position, order, snap, i) in enumerate(events):
+            if k != key:
+                key, side, taken, part = k, Side(), 0, i
+            before = side.orders() if taken == every else None
+            if not side.apply(event_type, message, position, order, snap, i):
+                continue
+            if before is not None:
+                taken, part = 0, i
+                states.append((r, [{"position": at, **dict(zip(_FIELD_NAMES, o))} for at, o in enumerate(before, 1) if o]))
+            taken += 1
+            keep.append(r)
+            parts.append(part)
+        names, schema = rb.schema.names, rb.schema
+        events = rb.take(pa.array(keep, pa.int64()))
+        yield events.set_column(names.index("_seg"), schema.field("_seg"), pa.array(parts, pa.int64()))
+        if states:
+            first = rb.take(pa.array([r for r, _ in states], pa.int64()))
+            blank = {"event_type": pa.array([SAVED_STATE] * len(states)), "snap": pa.array([s for _, s in states], schema.field("snap").type)}
+            blank |= {"_seg": first.column("i"), "i": pa.array([i - 1 for i in first.column("i").to_pylist()], pa.int64())}
+            yield pa.RecordBatch.from_arrays([blank.get(name, first.column(name)).cast(schema.field(name).type) for name in names], schema=schema)

@@ -13,6 +13,11 @@ snapshot rows) clears both sides, so a session side splits into independent
    time and emits Arrow batches whose size is bounded by the input batch, so a
    long segment streams instead of being materialised.
 
+A long session is replayed twice. The first pass writes no books: it keeps the
+applied events, cut into parts that each start with the book so far
+(``book_history``). The parts are then expanded in parallel, so a session
+without resets still spreads over many tasks.
+
 Book rows hold original order ids; a hole is a NULL element; trailing holes
 are trimmed and an empty side is [].
 """
@@ -24,19 +29,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booklake.operators import bookfold
-from booklake.operators.bookfold import ReplayError, fold_batches
+from booklake.operators.bookfold import ReplayError, fold_batches, fold_history
 from booklake.operators.events import keep_open_sessions, nan_to_null, normalize_events, route_sides
 from booklake.operators.scans import blocked_running
-from booklake.session import SESSION_KEYS
+from booklake.session import SESSION_KEYS, materialize
 from booklake.sources.schemas import ORDER_BOOK, SNAPSHOT_ORDER
 
 K = list(SESSION_KEYS)
 SEGMENT_KEYS = [*K, "book_side", "_seg"]
 
+# A session with more events is cut into parts of this many applied events.
+LONG_SESSION = 1 << 17
+
 # Executors receive the fold by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(bookfold)
 
-__all__ = ["ReplayError", "build_order_book", "replay", "replay_input"]
+__all__ = ["ReplayError", "book_history", "build_order_book", "expand_history", "replay", "replay_input"]
 
 
 def snapshot_keys(snapshots: DataFrame) -> DataFrame:
@@ -125,10 +133,14 @@ def replay_input(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     started = routed.where(F.col("event_type") == "STARTED").join(side_images(snapshots), ["symbol", "ts", "book_side"], "left")
     rest = routed.where(~(F.col("event_type") == "STARTED")).withColumn("snap", F.lit(None).cast(F.ArrayType(SNAPSHOT_ORDER)))
-    stream = started.unionByName(rest)
+    return sorted_segments(started.unionByName(rest))
+
+
+def sorted_segments(stream: DataFrame) -> DataFrame:
+    """Rows dealt by session, side and segment, in the order of their events."""
     # The fold is CPU-bound Python: keep the configured parallelism instead of
     # letting adaptive execution coalesce small shuffles into one task.
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return stream.repartition(parts, *SEGMENT_KEYS).sortWithinPartitions(*SEGMENT_KEYS, "i")
 
 
@@ -141,14 +153,36 @@ def replay(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     return replay_input(events, snapshots).mapInArrow(fold_batches, ORDER_BOOK)
 
 
-def build_order_book(incrementals: DataFrame, snapshots: DataFrame) -> DataFrame:
+def book_history(events: DataFrame, snapshots: DataFrame, every: int) -> DataFrame:
+    """The applied events of each session side in parts of ``every`` events.
+
+    Parts are numbered by ``_seg`` and can be replayed one by one, since each
+    starts with the book so far or with an empty one. Between these books
+    only the changes are kept, so a history is far smaller than all books.
+    """
+    stream = replay_input(events, snapshots)
+    return stream.mapInArrow(lambda batches: fold_history(batches, every), stream.schema)
+
+
+def expand_history(history: DataFrame) -> DataFrame:
+    """Book rows of the parts of a history, or of its ``wanted`` events if it has such a column."""
+    return sorted_segments(history).mapInArrow(fold_batches, ORDER_BOOK)
+
+
+def build_order_book(incrementals: DataFrame, snapshots: DataFrame, long_session: int = LONG_SESSION) -> DataFrame:
     """Order books of every open session: one row per side per applied event.
 
     Columns: symbol, trade_date, book_side, inc_code (the event ordinal),
-    ts, msg_seq_num, event_type, orders.
+    ts, msg_seq_num, event_type, orders. Sessions of more than
+    ``long_session`` events are replayed in parts of that size.
     """
-    events = keep_open_sessions(normalize_events(incrementals))
-    return replay(events, snapshots)
+    typed = normalize_events(incrementals)
+    events = keep_open_sessions(typed)
+    long = typed.groupBy(*K).count().where(F.col("count") > long_session).select(*K)
+    if long.isEmpty():
+        return replay(events, snapshots)
+    history = materialize(book_history(events.join(long, K, "left_semi"), snapshots, long_session))
+    return replay(events.join(long, K, "left_anti"), snapshots).unionByName(expand_history(history))
 
 
 def skipped_events(events: DataFrame, order_book: DataFrame) -> DataFrame:

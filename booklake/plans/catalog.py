@@ -341,9 +341,14 @@ def missing_mirror(
     listing: DataFrame,
     start=None,
     end=None,
+    symbol: str | None = None,
     manifest: DataFrame | None = None,
 ) -> DataFrame:
-    """Days expected by the mirror catalog without a raw mirror file."""
+    """Days expected by the mirror catalog without a raw mirror file.
+
+    A mirror file holds the orders of all symbols, so a missing day is missing
+    for every ``symbol`` that is asked for.
+    """
     expected = expected_files(catalog).where(
         (F.col("catalog") == "mirror") & (F.col("kind") == TT.MIRROR) & date_between(F.col("trade_date"), start, end)
     )

@@ -30,6 +30,7 @@ from booklake.functions.timecols import to_date, utc_date
 from booklake.operators import events as EV
 from booklake.operators import executions as EX
 from booklake.operators import levels as LV
+from booklake.operators import lots as LO
 from booklake.operators import orders as OR
 from booklake.operators import quality as QA
 from booklake.operators import quotes as QU
@@ -205,6 +206,20 @@ def build_level_book(spark: SparkSession, root: str, max_levels: int = 100) -> D
     return book.select("symbol", "trade_date", "book_side", "inc_code", "ts", "msg_seq_num", "event_type", "levels")
 
 
+def book_at(spark: SparkSession, root: str, moments: DataFrame | None = None) -> DataFrame:
+    """Both sides' full books at chosen moments (symbol, at), by default at each of the accounts' executions.
+
+    The books' history is stored as changes with a full book now and then, and
+    the moments are answered from that store.
+    """
+    s = Sources(spark, root)
+    if moments is None:
+        moments = s.dropcopy_trades.select("symbol", F.col("timestamp").alias("at"))
+    lake = shared_dir(spark, "lake")
+    LD.store_book_history(spark, s.incrementals, s.snapshots, lake)
+    return LD.stored_books_at(spark, lake, moments)
+
+
 def skipped_events(spark: SparkSession, root: str) -> DataFrame:
     """Events of open sessions the replay skipped on both sides."""
     m = Market(spark, root)
@@ -240,14 +255,14 @@ def quotes(spark: SparkSession, root: str, **sessions) -> DataFrame:
     return Market(spark, root, **sessions).quotes
 
 
-def level_prices(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def level_prices(spark: SparkSession, root: str, n: int = 10, **sessions) -> DataFrame:
     """Top-``n`` prices of both sides at every message end."""
-    return QU.level_prices(Market(spark, root).level_book, n)
+    return QU.level_prices(Market(spark, root, **sessions).level_book, n)
 
 
-def level_quantities(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def level_quantities(spark: SparkSession, root: str, n: int = 10, **sessions) -> DataFrame:
     """Top-``n`` quantities of both sides at every message end."""
-    return QU.level_quantities(Market(spark, root).level_book, n)
+    return QU.level_quantities(Market(spark, root, **sessions).level_book, n)
 
 
 def stored_depth(spark: SparkSession, root: str, n: int = 10, symbols=None, start=None, end=None) -> DataFrame:
@@ -360,15 +375,15 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- tapes ------------------------------------------------------------------
 
 
-def book_tape(spark: SparkSession, root: str) -> DataFrame:
-    """Every applied event of every open session with both sides' best levels."""
-    m = Market(spark, root)
+def book_tape(spark: SparkSession, root: str, **sessions) -> DataFrame:
+    """Every applied event of every open session, or of those chosen, with both sides' best levels."""
+    m = Market(spark, root, **sessions)
     return TP.book_tape(m.level_book, m.sequenced)
 
 
-def pair_tape(spark: SparkSession, root: str, roots=("DOL", "WDO")) -> DataFrame:
+def pair_tape(spark: SparkSession, root: str, roots=("DOL", "WDO"), **sessions) -> DataFrame:
     """Paired futures of one maturity interleaved by message with both legs' best levels."""
-    m = Market(spark, root, roots=roots)
+    m = Market(spark, root, roots=roots, **sessions)
     return TP.pair_tape(TP.book_tape(m.level_book, m.sequenced), roots)
 
 
@@ -597,6 +612,11 @@ def ingest_mirror(spark: SparkSession, root: str, start=ALL_DAYS[0], end=ALL_DAY
     return LD.read_stored(spark, lake, "mirror").select(*MIRROR_COLUMNS)
 
 
+def fifo_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Realised profit per account and symbol, matching each closing execution with the oldest open ones first."""
+    return LO.fifo_lots(Sources(spark, root).dropcopy_trades)
+
+
 def ingest_dropcopy(spark: SparkSession, root: str, start=ALL_DAYS[0], end=ALL_DAYS[1]) -> DataFrame:
     """Store drop-copy executions by day and the whole positions table; returns the executions."""
     s = Sources(spark, root)

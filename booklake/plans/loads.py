@@ -18,14 +18,15 @@ from pyspark.sql import types as T
 
 from booklake.functions import titles as TT
 from booklake.functions.timecols import nanos_to_timestamp, to_date, utc_date
-from booklake.operators.events import normalize_events, sequence_events
+from booklake.operators.events import keep_open_sessions, normalize_events, sequence_events
+from booklake.operators.history import HISTORY_EVENTS, books_at
 from booklake.operators.levels import build_level_book
 from booklake.operators.quotes import level_depth
-from booklake.operators.replay import build_order_book
+from booklake.operators.replay import book_history, build_order_book
 from booklake.plans import catalog as C
 from booklake.session import materialize
 from booklake.sources import lake as L
-from booklake.sources.schemas import ACCOUNT_POSITIONS, DROPCOPY_TRADES, LEVEL, MIRROR, ORDER, SNAPSHOTS, TRADES
+from booklake.sources.schemas import ACCOUNT_POSITIONS, DROPCOPY_TRADES, LEVEL, MIRROR, ORDER, SNAPSHOT_ORDER, SNAPSHOTS, TRADES
 
 K = ["symbol", "trade_date"]
 
@@ -69,6 +70,26 @@ LAKE_ORDER_BOOK = T.StructType(
 )
 LAKE_LEVEL_BOOK = T.StructType([*LAKE_ORDER_BOOK.fields[:-1], T.StructField("levels", T.ArrayType(LEVEL))])
 
+# The applied events of each session side; a part starts with a row that holds the book so far in ``snap``.
+LAKE_BOOK_HISTORY = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("book_side", T.StringType()),
+        T.StructField("part", T.LongType()),
+        T.StructField("i", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("msg_seq_num", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("broker", T.IntegerType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("snap", T.ArrayType(SNAPSHOT_ORDER)),
+    ]
+)
+
 # The last day that nanoseconds since 1970 in a 64-bit number reach.
 LAST_DAY = dt.date(2262, 4, 11)
 
@@ -81,6 +102,7 @@ LAKE_SCHEMAS = {
     "dropcopy_trades": LAKE_DROPCOPY,
     "order_book": LAKE_ORDER_BOOK,
     "level_book": LAKE_LEVEL_BOOK,
+    "book_history": LAKE_BOOK_HISTORY,
 }
 
 
@@ -313,6 +335,20 @@ def build_books(
     return L.read_manifest(spark, root, run_id).where("rows > 0")
 
 
+def store_book_history(spark: SparkSession, incrementals: DataFrame, snapshots: DataFrame, root: str, every: int = HISTORY_EVENTS) -> None:
+    """Store the changes of every open session's books, with a full book every so many events.
+
+    Only the sessions of ``incrementals`` are overwritten.
+    """
+    history = book_history(keep_open_sessions(normalize_events(incrementals)), snapshots, every).withColumnRenamed("_seg", "part")
+    L.write_partitions(history, L.dataset_path(root, "book_history"), L.SESSION_PARTITIONS, ["book_side", "part", "i"], redistribute=False)
+
+
+def stored_books_at(spark: SparkSession, root: str, moments: DataFrame) -> DataFrame:
+    """Books at the moments (symbol, at), from the stored history."""
+    return books_at(read_stored(spark, root, "book_history").withColumnRenamed("part", "_seg"), moments)
+
+
 def backfill_books(
     spark: SparkSession, incrementals: DataFrame, snapshots: DataFrame, listing: DataFrame, root: str, max_levels: int = 100
 ) -> DataFrame:

@@ -37,7 +37,7 @@ def _quote(text: str) -> str:
 
 
 def _ts(value: dt.datetime) -> str:
-    return _quote(value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"))
+    return _quote(value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f+00"))
 
 
 def day_range(start, end=None) -> tuple[dt.datetime, dt.datetime]:

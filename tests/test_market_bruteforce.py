@@ -1,5 +1,6 @@
 """The Spark market jobs against plain-Python walks of the same whole tables."""
 
+import datetime as dt
 import os
 from bisect import bisect_right
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from booklake.plans import jobs
 from tests import bruteforce as BF
@@ -35,7 +37,8 @@ def tables(request, data_dir):
     return root, trades, books, q
 
 
-def test_order_book_matches_walk(spark, tables):
+@pytest.mark.parametrize("long_session", [1 << 17, 40])
+def test_order_book_matches_walk(spark, tables, long_session):
     root, _, books, _ = tables
     from booklake.operators.replay import build_order_book
     from booklake.sources.tables import Sources
@@ -43,7 +46,7 @@ def test_order_book_matches_walk(spark, tables):
     s = Sources(spark, root)
     got = Counter(
         (r["symbol"], r["trade_date"], r["book_side"], r["inc_code"], r["msg_seq_num"], r["event_type"], repr(_orders(r["orders"])))
-        for r in build_order_book(s.incrementals, s.snapshots).collect()
+        for r in build_order_book(s.incrementals, s.snapshots, long_session).collect()
     )
     want = Counter(
         (b["symbol"], b["trade_date"], b["book_side"], b["inc_code"], b["msg_seq_num"], b["event_type"], repr(b["orders"]))
@@ -372,3 +375,25 @@ def test_execution_quality_matches_walk(spark, tables):
         r = got[key]
         assert (r.executions, r.quantity or 0, r.unquoted) == (n, quantity, unquoted)
         assert r.cost == (pytest.approx(cost / weight, abs=1e-6) if weight else None)
+
+
+def test_books_at_moments_match_walk(spark, tables):
+    """Books at executions, at and just before events, and on days without events, from a stored history."""
+    root, _, books, _ = tables
+    last = {}
+    for b in sorted(books, key=lambda b: (b["ts"], b["inc_code"])):
+        last.setdefault((b["symbol"], b["trade_date"], b["book_side"]), []).append(b)
+    at = {(r.symbol, r.timestamp) for r in spark.read.parquet(f"{root}/dropcopy_trades.parquet").select("symbol", "timestamp").collect()}
+    at |= {(b["symbol"], b["ts"] - dt.timedelta(microseconds=k)) for b in books[::37] for k in (0, 1)}
+    at = {(symbol, t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)) for symbol, t in at}
+    want = {}
+    for symbol, t in at:
+        for side in ("bid", "ask"):
+            rows = last.get((symbol, t.astimezone(dt.timezone.utc).date(), side), [])
+            k = bisect_right(rows, t, key=lambda b: b["ts"] if b["ts"].tzinfo else b["ts"].replace(tzinfo=dt.timezone.utc))
+            if k:
+                want[symbol, int(t.timestamp() * 1e6 + 0.5), side] = (rows[k - 1]["inc_code"], rows[k - 1]["event_type"], repr(rows[k - 1]["orders"]))
+    moments = spark.createDataFrame([*at, *list(at)[:50]], "symbol string, at timestamp")
+    found = jobs.book_at(spark, root, moments).select("*", F.unix_micros("at").alias("us")).collect()
+    got = {(r.symbol, r.us, r.book_side): (r.inc_code, r.event_type, repr(_orders(r.orders))) for r in found}
+    assert len(got) == len(found) and got == want
