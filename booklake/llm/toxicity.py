@@ -22,42 +22,28 @@ from booklake.llm.words import BYTE_VALUES, MULTIPLIER, PLAIN, blocks, mixed, sp
 LABELLED_DOCS = 20_000
 UNLABELLED_DOCS = 8_000
 BUCKET_BITS = 20
-BEGINNINGS = (4, 5)
-FORMS = (1, 2, 4)
+BEGINNINGS = (3, 4)
 FEATURES = 2_000
 TOXIC_FROM = 0.7
 
 
 def word_buckets(texts: list) -> tuple[np.ndarray, np.ndarray]:
-    """(text, bucket) of every distinct word of each text, and of word beginnings by how many of its words share them.
+    """(text, bucket) of every distinct word and word beginning of each text.
 
-    Words are in lower case and without punctuation. The first four and five
-    bytes of longer words stand for inflected forms. One such form may be
-    chance where several are not, so each of the FORMS that the number of
-    different words reaches has its own bucket.
+    Words are in lower case and without punctuation. The first three and
+    four bytes of a longer word stand for its inflected forms.
     """
     words = split_words([(t or "").lower() for t in texts], PLAIN)
-    text, own = words.text_of_word().astype(np.uint64), words.hash
-    _, once = np.unique(mixed(own + text), return_index=True)
-    text, own, start, length = text[once], own[once], words.start[once], (words.end - words.start)[once]
-    head, keys = np.zeros(len(text), np.uint64), [bucket_key(text, own)]
+    text, hashes = words.text_of_word().astype(np.uint64), [words.hash]
+    head, length = np.zeros(len(text), np.uint64), words.end - words.start
     for i in range(max(BEGINNINGS)):
-        head = head * MULTIPLIER + BYTE_VALUES[words.data[np.minimum(start + i, len(words.data) - 1)]]
+        head = head * MULTIPLIER + BYTE_VALUES[words.data[np.minimum(words.start + i, len(words.data) - 1)]]
         if i + 1 in BEGINNINGS:
-            longer = length > i + 1
-            shared, count = np.unique(bucket_key(text[longer], mixed(head[longer])), return_counts=True)
-            for n in FORMS:
-                many = shared[count >= n]
-                keys.append(bucket_key(many >> np.uint64(BUCKET_BITS), mixed(many % np.uint64(1 << BUCKET_BITS) + np.uint64(n << BUCKET_BITS))))
-    key = np.unique(np.concatenate(keys))
+            hashes.append(np.where(length > i + 1, mixed(head), words.hash))
+    key = np.unique(np.concatenate([(text << np.uint64(BUCKET_BITS)) | (h >> np.uint64(64 - BUCKET_BITS)) for h in hashes]))
     return (key >> np.uint64(BUCKET_BITS)).astype(np.int64), (key & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
 
 
-def bucket_key(text: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """A text's number and the bucket of a hash in one integer."""
-    return (text << np.uint64(BUCKET_BITS)) | (h >> np.uint64(64 - BUCKET_BITS))
-
-
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 

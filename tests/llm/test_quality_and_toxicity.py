@@ -66,7 +66,6 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.fit_toxicity(docs(train), spark.createDataFrame([], LABELS)) is None
 
 
-def test_different_forms_of_a_word_count_and_repeats_do_not():
+def test_forms_of_a_word_share_its_beginnings():
     sizes = np.bincount(toxicity.word_buckets(["insulted", "insulted Insulted!", "insulted insulter", "insulted insulter insulting insults", "", None])[0], minlength=6)
-    # each word, and two beginnings at each number of forms that they reach
-    assert sizes.tolist() == [1 + 2, 1 + 2, 2 + 2 * 2, 4 + 2 * 3, 0, 0]
+    assert sizes.tolist() == [1 + 2, 1 + 2, 2 + 2, 4 + 2, 0, 0]
