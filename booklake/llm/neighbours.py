@@ -25,6 +25,7 @@ LEAST_PART = 100
 LINKS = 10
 #: Share of true neighbours in the sample that the parts searched must hold.
 RECALL = 0.97
+KEPT_OUT = 0.2
 #: Vectors and queries that one task compares at a time; fuller parts are split.
 BLOCK = 5000
 
@@ -83,6 +84,7 @@ class Router:
     """A network with one hidden layer that says how likely a vector's neighbours lie in each part."""
 
     def __init__(self, x: np.ndarray, parts: int, hidden: int = 96, epochs: int = 40, seed: int = 0):
+        """Learn from the rows of ``x``; a fifth of them is kept out, to tell how many parts a new vector must search."""
         rng = np.random.default_rng(seed)
         x = x.astype(np.float32)
         self.mean, self.scale = x.mean(0), x.std() + 1e-9
@@ -98,10 +100,12 @@ class Router:
         np.add.at(goal, (np.arange(len(x))[:, None], part[graph]), 1 / (k + 1))
         goal[np.arange(len(x)), part] += 1 / (k + 1)
         z, t = (x - self.mean) / self.scale, 0
+        new = rng.random(len(x)) < KEPT_OUT
+        learnt = np.flatnonzero(~new)
         m, v = ([np.zeros_like(w) for w in self.w] for _ in range(2))
         for epoch in range(epochs):
-            order = rng.permutation(len(x))
-            for at in range(0, len(x), 256):
+            order = rng.permutation(learnt)
+            for at in range(0, len(order), 256):
                 i, t = order[at : at + 256], t + 1
                 h, p = self._forward(z[i])
                 d = (p - goal[i]) / len(i)
@@ -112,8 +116,11 @@ class Router:
         # so many parts must be searched to hold the neighbours wanted, where each is filed by the classifier
         order = np.argsort(-self.chances(x), axis=1, kind="stable")
         place = np.argsort(order, axis=1)
-        found = place[np.arange(len(x))[:, None], order[:, 0][graph]]
-        self.probes = int(np.searchsorted(np.cumsum(np.bincount(found.ravel(), minlength=parts)) / found.size, RECALL)) + 1
+        # only pairs count of which the classifier has seen neither vector
+        found = place[np.arange(len(x))[:, None], order[:, 0][graph]][new[:, None] & new[graph]]
+        if not len(found):
+            return
+        self.probes = int(np.searchsorted(np.cumsum(np.bincount(found, minlength=parts)) / len(found), RECALL)) + 1
 
     def _forward(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         h = np.maximum(z @ self.w[0] + self.w[1], 0)
@@ -126,11 +133,14 @@ class Router:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding) of vectors with only finite numbers, not all zero, and of the commonest length."""
+    """(vec_id, embedding) of vectors with only finite numbers, not all zero, and of the commonest length.
+
+    Of rows with the same vec_id, the smallest vector is taken.
+    """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     good = vectors.select("vec_id", "embedding").where("vec_id is not null").where(~bad & F.exists("embedding", lambda x: x != 0))
     length = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("embedding") == (length.n if length else 0))
+    return good.where(F.size("embedding") == (length.n if length else 0)).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def fit_router(vectors: DataFrame, count: int) -> Router:
@@ -145,7 +155,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     ``vectors`` has vec_id and embedding, and ``is_query`` is a condition that
     picks the queries among them. The score is the Euclidean distance in
     double precision; ties go to the smaller vec_id. NULL, zero, non-finite
-    and odd-sized vectors take no part. A part that holds many vectors, such
+    and odd-sized vectors take no part, and repeated rows count once. A part that holds many vectors, such
     as copies of one vector, is split over several tasks.
     """
     good = usable(vectors)

@@ -18,8 +18,9 @@ def brute(rows, every, k=10):
     return out
 
 
-@pytest.mark.parametrize("n", [4, 3000])
-def test_recall_distances_and_ties(spark, monkeypatch, n):
+@pytest.mark.parametrize("n, sample", [(4, 8000), (3000, 8000), (6000, 1000)])
+def test_recall_distances_and_ties(spark, monkeypatch, n, sample):
+    monkeypatch.setattr(neighbours, "SAMPLE", sample)
     monkeypatch.setattr(neighbours, "BLOCK", 300)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 8)) * 3
@@ -39,5 +40,13 @@ def test_recall_distances_and_ties(spark, monkeypatch, n):
     assert all([i for _, i in got[q]] == [i for _, i in want[q]] for q in copies)
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i % 40, [float(i % 40), 1.0], "") for i in range(120)]
+    got = {}
+    for r in neighbours.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {0: list(range(1, 11)), 20: [19, 21, 18, 22, 17, 23, 16, 24, 15, 25]}
+
+
 def test_empty_table(spark):
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
