@@ -46,3 +46,29 @@ def resting_orders(order_book: DataFrame) -> DataFrame:
     return lives.join(after, [*SIDE_KEY, "last_i"]).select(
         *SIDE_KEY, "order_id", "first_i", "first_ts", "last_i", "left_i", "left_ts", "states", "best_slot"
     )
+
+
+# No report can lead to this state, and none can follow these.
+FIRST_STATE = "NEW"
+LAST_STATES = ("FILLED", "CANCELED", "REJECTED")
+
+
+def order_histories(mirror: DataFrame) -> DataFrame:
+    """One row per account order of the mirror: the states it reported, and which steps are impossible.
+
+    ``path`` lists the states by (ts, mirror_id), repeats kept; copies of a
+    report count once. ``impossible`` counts the steps that lead back to a new
+    order or on from a finished one, and ``first_impossible`` is the report
+    that the first of them leads to.
+    """
+    order = ["order_id", "account_id", "symbol", "side"]
+    reports = mirror.groupBy(*order).agg(F.sort_array(F.collect_set(F.struct("ts", "mirror_id", F.col("ord_status").alias("state")))).alias("r"))
+    after = F.slice("r", 2, F.greatest(F.size("r") - 1, F.lit(0)))
+    wrong = F.filter(after, lambda report, at: (report.state == FIRST_STATE) | F.get("r", at).state.isin(*LAST_STATES))
+    return reports.withColumn("wrong", wrong).select(
+        *order,
+        F.col("r.state").alias("path"),
+        F.size("r").cast("long").alias("reports"),
+        F.size("wrong").cast("long").alias("impossible"),
+        F.get("wrong", F.lit(0)).mirror_id.alias("first_impossible"),
+    )

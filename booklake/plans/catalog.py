@@ -105,7 +105,11 @@ def stored_files(listing: DataFrame, scan: int | None = None) -> DataFrame:
     The dataset is the first folder of the path named like a dataset; the
     kind must belong to that dataset. Unparsable names and NULL dates drop out.
     """
-    rows = latest_scan(listing, scan)
+    return parsed_files(latest_scan(listing, scan)).drop("modified")
+
+
+def parsed_files(rows: DataFrame) -> DataFrame:
+    """``stored_files`` of all listing rows given, with the time each file was last modified."""
     p = TT.parse_title(F.col("file"))
     parsed = rows.select(
         TT.dataset_of_path(F.col("directory")).alias("dataset"),
@@ -114,6 +118,7 @@ def stored_files(listing: DataFrame, scan: int | None = None) -> DataFrame:
         p["field"].alias("field"),
         p["side"].alias("side"),
         p["trade_date"].alias("trade_date"),
+        "modified",
     )
     fits = F.lit(False)
     for dataset, kinds in TT.DATASET_KINDS.items():

@@ -617,6 +617,11 @@ def fifo_lots(spark: SparkSession, root: str) -> DataFrame:
     return LO.fifo_lots(Sources(spark, root).dropcopy_trades)
 
 
+def order_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Each account order's path of states in the mirror, with the steps that can't have happened."""
+    return OR.order_histories(Sources(spark, root).mirror)
+
+
 def ingest_dropcopy(spark: SparkSession, root: str, start=ALL_DAYS[0], end=ALL_DAYS[1]) -> DataFrame:
     """Store drop-copy executions by day and the whole positions table; returns the executions."""
     s = Sources(spark, root)
