@@ -38,12 +38,13 @@ def _follow(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     for text in pd.concat(list(batches)).sort_values("id").event:
         event = json.loads(text)
         order = tuple(event.get(f) for f in FIELDS)
+        snaps = {name: event.get(name) and [(row["position"], [row[f] for f in FIELDS]) for row in event[name]] for name in sides}
         for name, other in (("bid", "A"), ("ask", "B")):
-            if event.get("side") != other and sides[name].apply(event["event_type"], event["msg_seq_num"], event.get("position"), order, event.get(name), i):
+            if event.get("side") != other and sides[name].apply(event["event_type"], event["msg_seq_num"], event.get("position"), order, snaps[name], i):
                 last[name] = {"inc_code": i, "us": event["us"], "msg_seq_num": event["msg_seq_num"], "event_type": event["event_type"]}
         known["open"] |= event.get("status") == "OPEN"
         i += 1
-    orders = {name: side.orders() for name, side in sides.items()}
+    orders = {name: side.slots for name, side in sides.items()}
     kept = {name: {"orders": orders[name], "ignored": side.ignored, "last": last[name]} for name, side in sides.items()}
     state.update((json.dumps({"i": i, "open": known["open"], **kept}),))
     shown = [name for name in sides if known["open"] and last[name]]
@@ -59,8 +60,7 @@ def current_books(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     those of earlier batches. ``snapshots`` is a table that already holds the
     snapshots of the resets to come.
     """
-    as_text = lambda side: F.first(F.when(F.col("book_side") == side, F.col("snap")), ignorenulls=True).alias(side)
-    images = side_images(snapshots).groupBy(F.col("symbol").alias("of"), F.col("ts").alias("at")).agg(as_text("bid"), as_text("ask"))
+    images = side_images(snapshots).withColumnsRenamed({"symbol": "of", "ts": "at"})
     typed = normalize_events(events)
     reset: Column = (F.col("event_type") == "STARTED") & (F.col("symbol") == F.col("of")) & (F.col("ts") == F.col("at"))
     parts = ["event_type", "msg_seq_num", "side", "status", "position", *FIELDS, F.unix_micros("ts").alias("us"), "bid", "ask"]
