@@ -1,5 +1,8 @@
 """Level books of hand-made rows: unsorted prices, holes, NULL prices, empty sides, truncation."""
 
+import random
+from itertools import groupby
+
 from pyspark.sql import types as T
 
 from booklake.operators.levels import levels_expr
@@ -37,3 +40,28 @@ def test_truncation_counts_levels_not_slots(spark):
     assert len(got) == 100
     assert got[0] == (1000.0, 3, 1, 2) and got[-1] == (901.0, 3, 1, 2)
     assert sum(q for _, q, _, _ in _levels(spark, [(1, orders)], max_levels=1000)[1]) == 450
+
+
+def _walk(orders, most):
+    if orders is None:
+        return None
+    runs, at = [], 0
+    for _, run in groupby(enumerate(orders), lambda x: "hole" if x[1] is None else x if x[1][0] is None else x[1][0]):
+        run = [o for _, o in run]
+        if run[0] is None:
+            runs.append((0.0, 0, 0, 0))
+            continue
+        price, known = run[0][0], [o[1] for o in run if o[1] is not None]
+        slots = 1 if price is None else sum(o is not None and o[0] == price for o in orders)
+        runs.append((price, sum(known) if known else None, run[0][2], slots))
+    return runs[:most]
+
+
+def test_levels_of_random_rows_match_walk(spark):
+    rnd = random.Random(5)
+    order = lambda: rnd.choice([None, (rnd.choice([None, 9.0, 9.5, 10.0]), rnd.choice([None, 1, 2]), rnd.choice([None, 3, 4]), 7)])
+    falling = lambda n: [(20.0 - k // 2, k, k, k) for k in range(n)]
+    rows = [(k, rnd.choice([None, [], falling(k % 9), [order() for _ in range(k % 13)]])) for k in range(400)]
+    for most in (1, 3, 100):
+        got = spark.createDataFrame(rows, SCHEMA).select("k", levels_expr("orders", most).alias("levels")).collect()
+        assert {r["k"]: r["levels"] and [tuple(x) for x in r["levels"]] for r in got} == {k: _walk(o, most) for k, o in rows}
