@@ -1,9 +1,9 @@
-"""How books are stored: few files."""
+"""How books are stored and read back: few files, and no shuffle of whole books."""
 
 import datetime as dt
 from pathlib import Path
 
-from booklake.plans.loads import build_books
+from booklake.plans.loads import build_books, read_stored
 from booklake.sources.schemas import INCREMENTALS, SNAPSHOTS
 
 
@@ -27,3 +27,16 @@ def test_each_session_is_stored_in_one_file(spark, scratch):
         folders = [f for f in Path(scratch, book).glob("*/*") if f.is_dir()]
         assert len(folders) == 6
         assert [len(list(f.glob("*.parquet"))) for f in folders] == [1] * 6
+
+
+def test_stored_level_books_are_read_without_a_shuffle(spark, scratch):
+    _store_books(spark, scratch)
+    sized = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        books = read_stored(spark, scratch, "level_book")
+        assert books.count() > 0
+        plan = books._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", sized)
+    assert "SortMergeJoin" not in plan
