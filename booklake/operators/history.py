@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from booklake.functions.timecols import utc_date
 from booklake.operators.bookfold import SAVED_STATE
-from booklake.operators.replay import expand_history
+from booklake.operators.replay import SEGMENT_KEYS, expand_history
 from booklake.operators.scans import blocked_carry
 from booklake.session import SESSION_KEYS, materialize
 
@@ -47,9 +47,10 @@ def books_at(history: DataFrame, moments: DataFrame) -> DataFrame:
     gives an empty array.
     """
     found = materialize(last_events(history, moments))
-    parts = history.join(found.select(*SIDE, "_seg").distinct(), [*SIDE, "_seg"], "left_semi")
-    wanted = found.select(*SIDE, "i", F.lit(True).alias("wanted")).distinct()
-    marked = parts.join(wanted, [*SIDE, "i"], "left").withColumn("wanted", F.coalesce("wanted", F.lit(False)))
+    # A part meets its moments as it is dealt for the replay, so the history is shuffled once.
+    asked = found.groupBy(*SEGMENT_KEYS).agg(F.collect_set("i").alias("_asked"))
+    parts = history.join(asked.hint("shuffle_merge"), SEGMENT_KEYS)
+    marked = parts.withColumn("wanted", F.array_contains("_asked", F.col("i"))).drop("_asked")
     books = expand_history(marked)
     at = found.select(*SIDE, "at", F.col("i").alias("inc_code"))
     return books.join(at, [*SIDE, "inc_code"]).select("symbol", "at", "book_side", "inc_code", "ts", "msg_seq_num", "event_type", "orders")

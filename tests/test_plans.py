@@ -3,7 +3,7 @@
 import os
 
 from booklake.operators.replay import build_order_book
-from booklake.plans import jobs
+from booklake.plans import jobs, loads
 from booklake.sources.tables import Sources
 
 
@@ -39,3 +39,10 @@ def test_chosen_sessions_are_filtered_at_the_scan(spark, data_dir):
         plan = _plan(table)
         assert "EqualTo(symbol,WDOJ25)" in plan or "In(symbol, [WDOJ25])" in plan
         assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
+
+
+def test_moments_meet_the_history_as_it_is_dealt_for_the_replay(spark, data_dir, scratch):
+    s = Sources(spark, os.path.join(data_dir, "sf0.01"))
+    loads.store_book_history(spark, s.incrementals, s.snapshots, scratch)
+    moments = s.dropcopy_trades.selectExpr("symbol", "timestamp AS at")
+    assert "REPARTITION_BY_NUM" not in _plan(loads.stored_books_at(spark, scratch, moments))
