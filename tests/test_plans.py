@@ -45,7 +45,7 @@ def test_chosen_sessions_are_filtered_at_the_scan(spark, data_dir):
         assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
 
 
-@pytest.mark.parametrize("job", [jobs.check_book_holes])
+@pytest.mark.parametrize("job", [jobs.check_book_holes, jobs.check_price_order])
 def test_levels_are_found_where_the_books_are_made(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.01")))
     assert "MapInArrow" in plan
