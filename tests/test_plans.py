@@ -52,6 +52,13 @@ def test_levels_are_found_where_the_books_are_made(spark, data_dir, job):
     assert "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("n", [1])
+def test_only_the_levels_in_use_leave_the_replay(spark, data_dir, n):
+    levels = jobs.Market(spark, os.path.join(data_dir, "sf0.01")).top_levels(n)
+    assert "ArrowEvalPython" not in _plan(levels)
+    assert levels.selectExpr("max(size(levels))").first()[0] == n
+
+
 def test_moments_meet_the_history_as_it_is_dealt_for_the_replay(spark, data_dir, scratch):
     s = Sources(spark, os.path.join(data_dir, "sf0.01"))
     loads.store_book_history(spark, s.incrementals, s.snapshots, scratch)
