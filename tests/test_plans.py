@@ -45,14 +45,14 @@ def test_chosen_sessions_are_filtered_at_the_scan(spark, data_dir):
         assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
 
 
-@pytest.mark.parametrize("job", [jobs.check_book_holes, jobs.check_price_order])
+@pytest.mark.parametrize("job", [jobs.check_book_holes, jobs.check_price_order, jobs.project_depth])
 def test_levels_are_found_where_the_books_are_made(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.01")))
     assert "MapInArrow" in plan
     assert "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("n", [1])
+@pytest.mark.parametrize("n", [1, 10])
 def test_only_the_levels_in_use_leave_the_replay(spark, data_dir, n):
     levels = jobs.Market(spark, os.path.join(data_dir, "sf0.01")).top_levels(n)
     assert "ArrowEvalPython" not in _plan(levels)
