@@ -59,6 +59,11 @@ def test_only_the_levels_in_use_leave_the_replay(spark, data_dir, n):
     assert levels.selectExpr("max(size(levels))").first()[0] == n
 
 
+def test_trades_meet_stored_quotes(spark, data_dir):
+    # _msg_end marks the work on quotes, which each pass over the trades would repeat.
+    assert "_msg_end" not in _plan(jobs.trades_asof_quotes(spark, os.path.join(data_dir, "sf0.01")))
+
+
 def test_moments_meet_the_history_as_it_is_dealt_for_the_replay(spark, data_dir, scratch):
     s = Sources(spark, os.path.join(data_dir, "sf0.01"))
     loads.store_book_history(spark, s.incrementals, s.snapshots, scratch)
