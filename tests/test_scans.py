@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from booklake.operators.events import normalize_events
-from booklake.operators.scans import blocked_carry, blocked_running
+from booklake.operators.scans import blocked_carry, blocked_running, carry
 from booklake.sources.tables import Sources
 
 
@@ -51,3 +51,17 @@ def test_blocked_carry_matches_windows(spark, data_dir, bits):
     )
     cols = ["symbol", "trade_date", "trade_id", "fill", "back", "prev", "next"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("long_group", [0, 12, 1 << 21])
+@pytest.mark.parametrize("exclusive", [False, True])
+@pytest.mark.parametrize("descending", [False, True])
+def test_only_long_groups_are_carried_in_blocks(spark, long_group, exclusive, descending):
+    """Invented groups of 1 to 30 rows; a row without a key or a block counts as in ``blocked_carry``."""
+    rows = [(k, n, n if n % 4 == 1 else None) for k in range(1, 31) for n in range(k)] + [(None, 1, 1), (3, None, 1)]
+    df = spark.createDataFrame(rows, "k int, n int, v int")
+    args = [["k"], F.shiftright("n", 2), [F.col("n")], {"fill": "v"}, exclusive, descending]
+    got, want = carry(df, *args, long_group=long_group), blocked_carry(df, *args)
+    assert sorted(map(repr, got.select("k", "n", "fill").collect())) == sorted(map(repr, want.select("k", "n", "fill").collect()))
+    if long_group == 1 << 21:
+        assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
