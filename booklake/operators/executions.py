@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from booklake.functions.timecols import utc_date
 from booklake.operators.quotes import side_rank, time_block
-from booklake.operators.scans import blocked_carry
-from booklake.session import SESSION_KEYS
+from booklake.operators.scans import carry
+from booklake.session import SESSION_KEYS, materialize
 
 K = list(SESSION_KEYS)
 
@@ -28,9 +28,11 @@ def execution_quality(executions: DataFrame, quote_rows: DataFrame) -> DataFrame
     )
     quote = F.struct("bid_price", "ask_price")
     market = quote_rows.select(*K, "ts", "inc_code", side_rank().alias("_side_rank"), quote.alias("_q"), F.lit(0).alias("_kind"))
+    # Only sessions with an execution need their quotes, which are stored because the carry reads them twice.
+    market = materialize(market.join(F.broadcast(own.select(*K).distinct()), K, "left_semi"))
     order = [F.col("ts"), F.col("_kind"), F.col("inc_code"), F.col("_side_rank")]
     placed = own.where("symbol IS NOT NULL AND ts IS NOT NULL").unionByName(market, allowMissingColumns=True)
-    met = blocked_carry(placed, K, time_block(F.col("ts")), order, {"_quote": "_q"}).where("_kind = 1")
+    met = carry(placed, K, time_block(F.col("ts")), order, {"_quote": "_q"}).where("_kind = 1")
     met = met.select("account_id", "symbol", "side", "price", "quantity", "_quote.bid_price", "_quote.ask_price")
     # executions without a symbol or a time meet no quote
     met = met.unionByName(own.where("symbol IS NULL OR ts IS NULL").drop("trade_date", "ts", "_kind"), allowMissingColumns=True)
