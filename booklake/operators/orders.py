@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from booklake.operators.scans import blocked_carry
+from booklake.operators import stays
+from booklake.operators.replay import Replay
+from booklake.operators.stays import ORDINAL_BLOCK_BITS, order_stays
 from booklake.session import materialize
+from booklake.sources.schemas import ORDER_BOOK
 
 SIDE_KEY = ["symbol", "trade_date", "book_side"]
+STAYS = T.StructType([
+    *[ORDER_BOOK[name] for name in SIDE_KEY],
+    *[T.StructField(name, T.TimestampType() if name.endswith("_ts") else T.LongType())
+      for name in ("order_id", "first_i", "first_ts", "last_i", "left_i", "left_ts", "states", "best_slot")],
+])
 
-# A side's next row is looked up in blocks of 2**16 consecutive event ordinals.
-ORDINAL_BLOCK_BITS = 16
+# Executors receive the work on whole batches by value, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(stays)
 
 
-def resting_orders(order_book: DataFrame) -> DataFrame:
+def _in_blocks(order_book: DataFrame) -> DataFrame:
+    """Stays in book rows of any order, each block of a side's rows in one task."""
+    block = F.shiftright(F.col("inc_code"), ORDINAL_BLOCK_BITS)
+    rows = order_book.repartition(*SIDE_KEY, block).sortWithinPartitions(*SIDE_KEY, "inc_code")
+    return rows.mapInArrow(lambda batches: map(order_stays, batches), STAYS)
+
+
+def resting_orders(order_book: DataFrame | Replay) -> DataFrame:
     """How long each order rested in the book, and how near the top it came.
 
     One row per session, side and order id. ``first_i`` and ``last_i`` are the
@@ -23,28 +40,33 @@ def resting_orders(order_book: DataFrame) -> DataFrame:
     slot, holes counted. ``left_i`` is the side's next event after the last
     one, NULL if the order stayed to the end. An order that leaves and returns
     is still one row; orders without an id are left out.
+
+    An order is in many rows of a book. Those of a batch are summed up before
+    anything is shuffled, for a replay where its books are made.
     """
-    # Only the ids are stored: the rows are read once for the orders and twice for the next event.
-    rows = materialize(order_book.select(*SIDE_KEY, "inc_code", "ts", F.transform("orders", lambda o: o.order_id).alias("ids")))
-    held = F.transform(F.array_distinct("ids"), lambda i: F.struct(i.alias("order_id"), F.array_position("ids", i).alias("slot")))
+    found = order_book.through(order_stays, STAYS).rows() if isinstance(order_book, Replay) else _in_blocks(order_book)
+    found = materialize(found)
     lives = (
-        rows.select(*SIDE_KEY, "inc_code", "ts", F.inline(held))
-        .where("order_id IS NOT NULL")
+        found.where("order_id IS NOT NULL")
         .groupBy(*SIDE_KEY, "order_id")
         .agg(
-            F.min("inc_code").alias("first_i"),
-            F.min_by("ts", "inc_code").alias("first_ts"),
-            F.max("inc_code").alias("last_i"),
-            F.count(F.lit(1)).alias("states"),
-            F.min("slot").cast("int").alias("best_slot"),
+            F.min("first_i").alias("first_i"),
+            F.min_by("first_ts", "first_i").alias("first_ts"),
+            F.max("last_i").alias("last_i"),
+            F.max_by("left_i", "last_i").alias("left_i"),
+            F.max_by("left_ts", "last_i").alias("left_ts"),
+            F.sum("states").alias("states"),
+            F.min("best_slot").cast("int").alias("best_slot"),
         )
     )
-    steps = rows.select(*SIDE_KEY, "inc_code", F.struct("inc_code", "ts").alias("_me"))
-    block = F.shiftright(F.col("inc_code"), ORDINAL_BLOCK_BITS)
-    steps = blocked_carry(steps, SIDE_KEY, block, [F.col("inc_code")], {"_next": "_me"}, exclusive=True, descending=True)
-    after = steps.select(*SIDE_KEY, F.col("inc_code").alias("last_i"), F.col("_next.inc_code").alias("left_i"), F.col("_next.ts").alias("left_ts"))
-    return lives.join(after, [*SIDE_KEY, "last_i"]).select(
-        *SIDE_KEY, "order_id", "first_i", "first_ts", "last_i", "left_i", "left_ts", "states", "best_slot"
+    # After the last row of a run comes the first one of the next: a few per side.
+    runs = found.where("order_id IS NULL").groupBy(*SIDE_KEY).agg(F.collect_list(F.struct("first_i", "first_ts")).alias("runs"))
+    following = F.when(F.col("left_i").isNull(), F.array_min(F.filter("runs", lambda r: r.first_i > F.col("last_i"))))
+    return lives.join(runs, SIDE_KEY).withColumn("_next", following).select(
+        *SIDE_KEY, "order_id", "first_i", "first_ts", "last_i",
+        F.coalesce("left_i", "_next.first_i").alias("left_i"),
+        F.coalesce("left_ts", "_next.first_ts").alias("left_ts"),
+        "states", "best_slot",
     )
 
 
