@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from booklake.functions.timecols import utc_date
 from booklake.operators.executions import execution_quality
 from booklake.operators.replay import Replay
 from booklake.sources.schemas import INCREMENTALS, SNAPSHOTS
@@ -39,3 +40,26 @@ def test_a_session_that_one_task_can_take_is_replayed_once(spark):
     )
     _, _, long = Replay(events, spark.createDataFrame([], SNAPSHOTS)).parts()
     assert long is None
+
+
+def test_events_are_gone_over_once_to_choose_and_size_the_sessions(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def symbol(n):
+        seen.add(1)
+        return f"ABCD{n % 3}"
+
+    text = {"event_type": F.lit("STATUS"), "status": F.when(F.col("id") % 3 < 2, "OPEN"), "ts": F.lit(NOON), "symbol": symbol.asNondeterministic()("id")}
+    events = spark.range(60).select(*[text.get(f.name, F.col("id")).cast(f.dataType).alias(f.name) for f in INCREMENTALS.fields])
+    whole, _, _ = Replay(events, spark.createDataFrame([], SNAPSHOTS)).parts()
+    assert seen.value == 60
+    assert {r["symbol"] for r in whole.select("symbol").distinct().collect()} == {"ABCD0", "ABCD1"}
+
+
+def test_dates_are_taken_without_decimals(spark):
+    times = spark.createDataFrame([(t,) for t in (-86_400_000_001, -86_400_000_000, -1, 0, 86_399_999_999, None)], "us long")
+    day = utc_date(F.timestamp_micros("us"))
+    assert "decimal" not in str(day).lower()
+    found = [r[0] for r in times.select(F.unix_date(day)).collect()]
+    assert found == [-2, -1, -1, 0, 0, None]
