@@ -3,8 +3,11 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
+from booklake.operators import levelruns
 from booklake.operators.levels import levels_expr
 from booklake.sources.schemas import ORDER
 
@@ -65,3 +68,14 @@ def test_levels_of_random_rows_match_walk(spark):
     for most in (1, 3, 100):
         got = spark.createDataFrame(rows, SCHEMA).select("k", levels_expr("orders", most).alias("levels")).collect()
         assert {r["k"]: r["levels"] and [tuple(x) for x in r["levels"]] for r in got} == {k: _walk(o, most) for k, o in rows}
+
+
+def test_the_best_level_is_found_without_sorting(monkeypatch):
+    def sort(_):
+        raise AssertionError("prices were sorted")
+
+    monkeypatch.setattr(levelruns.np, "lexsort", sort)
+    orders = [[(9.0, 1, 1, 1), (9.5, 2, 1, 2), (9.0, 4, 1, 3)], [None, (8.0, 1, 1, 1)], [], [(None, 5, 2, 1), (7.0, 1, 1, 1)]]
+    slots = pa.array([[o and dict(zip(ORDER.names, o)) for o in row] for row in orders], to_arrow_type(T.ArrayType(ORDER)))
+    found = [[tuple(level.values()) for level in row] for row in levelruns.levels_of(slots, 1).to_pylist()]
+    assert found == [[(9.0, 1, 1, 2)], [(0.0, 0, 0, 0)], [], [(None, 5, 2, 1)]]
